@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import glob
 import math
 import os
@@ -29,6 +30,8 @@ def _norm(v):
             v = v.item()
         except (ValueError, AttributeError):
             pass
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
