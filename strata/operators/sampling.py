@@ -64,7 +64,7 @@ def exact_share_split(df: DataFrame, key: str, by: Sequence[str], fraction: floa
 def upsample(df: DataFrame, label: str, repeat: int, positive=1, copy_name: str = "copy") -> DataFrame:
     """Each positive row appears ``repeat`` times, others once, numbered from 1."""
     n = F.when(F.col(label) == F.lit(positive), F.lit(repeat)).otherwise(F.lit(1))
-    return df.withColumn(copy_name, F.explode(F.sequence(F.lit(1), n)).cast("int"))
+    return df.withColumn(copy_name, F.explode(F.sequence(F.lit(1), n)))
 
 
 def downsample(df: DataFrame, key: str, label: str, fraction: float, seed: int, positive=1) -> DataFrame:

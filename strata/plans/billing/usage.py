@@ -180,3 +180,15 @@ def subscriber_lifespan_job(spark: SparkSession, base: str) -> DataFrame:
     counts = rows.groupBy("tariff", "months").agg(F.count(F.lit(1)).alias("_w"))
     median = quantiles_from_counts(counts, ["tariff"], "months", "_w", {"median_months": 0.5})
     return summary.join(median, "tariff").select("tariff", "users", "mean_months", "median_months", "max_months")
+
+
+SPLIT_WEIGHTS = {"train": 0.6, "validation": 0.2, "test": 0.2}
+SPLIT_SEED = 42
+
+
+def split_random_job(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """Seeded 60/20/20 assignment of subscribers, fixed by seed and user_id alone."""
+    from strata.operators.sampling import split_by_hash
+
+    subs = read_table(spark, base, "subscribers").select("user_id")
+    return split_by_hash(subs, "user_id", SPLIT_WEIGHTS, seed)

@@ -152,3 +152,21 @@ def ordinal_encode_job(spark: SparkSession, base: str) -> DataFrame:
     return (d.select("order_try_id_new", "device_name", "rider_app_version")
             .join(dev, "device_name", "left").join(ver, "rider_app_version", "left")
             .select("order_try_id_new", "device_code", "version_code"))
+
+
+STRATIFIED_TRAIN = 0.75
+SPLIT_SEED = 42
+
+
+def ride_tries(rides: DataFrame) -> DataFrame:
+    """One row per ride try (copies dropped) with its quote check."""
+    return distinct_rows(rides).withColumn("price_check", within_tolerance_flag("upfront_price", "metered_price", TOLERANCE))
+
+
+def split_stratified_job(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """75/25 split of ride tries keeping each quote-check class's share exact."""
+    from strata.operators.sampling import exact_share_split
+
+    tries = ride_tries(load(spark, base)).select("order_try_id_new", "price_check")
+    return exact_share_split(tries, "order_try_id_new", ["price_check"], STRATIFIED_TRAIN, seed).select(
+        "order_try_id_new", "price_check", "split")
