@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from strata.functions.columns import canonical_os
 from strata.operators.clean import distinct_rows
-from strata.plans.product.events import in_days, load_logs
+from strata.plans.product.events import load_logs, ts_literal
 from strata.plans.product.kpis import AS_OF
 from strata.sources import sinks
 from strata.session import table_path
@@ -34,7 +34,7 @@ CUBE_SCHEMA = T.StructType([
 
 
 def user_activity(feed_day: DataFrame, messages_day: DataFrame) -> DataFrame:
-    """Per user active in the given rows: measures and latest-row attributes.
+    """Per (date, user) active in the given rows: measures and latest-row attributes.
 
     Attributes come from the user's latest feed or sent-message row (ties: smallest
     os, then gender, then age, nulls last); a user without one, or a null attribute,
@@ -43,14 +43,16 @@ def user_activity(feed_day: DataFrame, messages_day: DataFrame) -> DataFrame:
     f = distinct_rows(feed_day)
     m = distinct_rows(messages_day)
     null_l, null_s, null_i = F.lit(None).cast("long"), F.lit(None).cast("string"), F.lit(None).cast("int")
-    shape = ["user_id", "kind", "action", "peer", "time", "os", "gender", "age"]
+    shape = ["event_date", "user_id", "kind", "action", "peer", "time", "os", "gender", "age"]
+    f = f.withColumn("event_date", F.to_date("time"))
+    m = m.withColumn("event_date", F.to_date("time"))
     events = (
-        f.select("user_id", F.lit("feed").alias("kind"), "action", null_l.alias("peer"), "time",
+        f.select("event_date", "user_id", F.lit("feed").alias("kind"), "action", null_l.alias("peer"), "time",
                  canonical_os("os").alias("os"), "gender", "age")
-        .unionByName(m.select("user_id", F.lit("sent").alias("kind"), null_s.alias("action"),
+        .unionByName(m.select("event_date", "user_id", F.lit("sent").alias("kind"), null_s.alias("action"),
                               F.col("receiver_id").alias("peer"), "time", canonical_os("os").alias("os"),
                               "gender", "age"))
-        .unionByName(m.select(F.col("receiver_id").alias("user_id"), F.lit("recv").alias("kind"),
+        .unionByName(m.select("event_date", F.col("receiver_id").alias("user_id"), F.lit("recv").alias("kind"),
                               null_s.alias("action"), F.col("user_id").alias("peer"),
                               F.lit(None).cast("timestamp_ntz").alias("time"), null_s.alias("os"),
                               null_s.alias("gender"), null_i.alias("age")))
@@ -62,7 +64,7 @@ def user_activity(feed_day: DataFrame, messages_day: DataFrame) -> DataFrame:
         F.col("gender").isNull().alias("g_null"), F.col("gender").alias("gender"),
         F.col("age").isNull().alias("a_null"), F.col("age").alias("age"))
     kind = F.col("kind")
-    per_user = events.groupBy("user_id").agg(
+    per_user = events.groupBy("event_date", "user_id").agg(
         F.count_if((kind == "feed") & (F.col("action") == "view")).alias("views"),
         F.count_if((kind == "feed") & (F.col("action") == "like")).alias("likes"),
         F.count_if(kind == "recv").alias("messages_received"),
@@ -72,22 +74,34 @@ def user_activity(feed_day: DataFrame, messages_day: DataFrame) -> DataFrame:
         F.min(F.when(kind != "recv", order_key)).alias("latest"))
     unknown = F.lit("unknown")
     return per_user.select(
-        "user_id", *CUBE_MEASURES,
+        "event_date", "user_id", *CUBE_MEASURES,
         F.coalesce(F.col("latest.os"), unknown).alias("os"),
         F.coalesce(F.col("latest.gender"), unknown).alias("gender"),
         F.coalesce(F.col("latest.age").cast("string"), unknown).alias("age"))
 
 
-def activity_cube(feed: DataFrame, messages: DataFrame, day: date) -> DataFrame:
-    """Cube rows of one day: (event_date, dimension, dimension_value) and six sums."""
-    users = user_activity(in_days(feed, day, day), in_days(messages, day, day))
+def activity_cube_days(feed: DataFrame, messages: DataFrame, days: list[date]) -> DataFrame:
+    """Cube rows of the given days: (event_date, dimension, dimension_value) and six sums."""
+    def pick(df):
+        cond = F.lit(False)
+        for d in days:
+            cond = cond | ((F.col("time") >= ts_literal(d)) & (F.col("time") < ts_literal(d + timedelta(days=1))))
+        return df.where(cond)
+
+    users = user_activity(pick(feed), pick(messages))
     slices = users.select(
+        "event_date",
         F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("dimension_value"))
                            for d in CUBE_DIMENSIONS])),
         *CUBE_MEASURES)
-    summed = slices.groupBy("dimension", "dimension_value").agg(
+    summed = slices.groupBy("event_date", "dimension", "dimension_value").agg(
         *[F.sum(m).cast("long").alias(m) for m in CUBE_MEASURES])
-    return summed.select(F.lit(day).alias("event_date"), "dimension", "dimension_value", *CUBE_MEASURES)
+    return summed.select("event_date", "dimension", "dimension_value", *CUBE_MEASURES)
+
+
+def activity_cube(feed: DataFrame, messages: DataFrame, day: date) -> DataFrame:
+    """Cube rows of one day."""
+    return activity_cube_days(feed, messages, [day])
 
 
 def load_cube_day(spark: SparkSession, feed: DataFrame, messages: DataFrame, day: date, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_KEY = "strata.output.dir"
+OUTPUT_DIR_KEY = "spark.strata.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "strata",
@@ -55,7 +55,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession) -> str:
-    """Shared folder for tables the jobs write: ``strata.output.dir``, else the warehouse."""
+    """Shared folder for tables the jobs write: ``spark.strata.output.dir``, else the warehouse."""
     path = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir")

@@ -19,7 +19,7 @@ def spark():
     session = build_session(
         master="local[4]", app_name="strata-tests", shuffle_partitions=8,
         extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
-               "strata.output.dir": f"{scratch}/out",
+               "spark.strata.output.dir": f"{scratch}/out",
                "spark.sql.warehouse.dir": f"{scratch}/warehouse",
                "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
