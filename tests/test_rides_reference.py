@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans.rides import demand, pricing, reference
+from strata.plans.rides import demand, pricing, profile, reference
 from tests.oracle import compare, duck
 
 JOBS = {
@@ -17,6 +17,7 @@ JOBS = {
     "demand_decomposition": demand.demand_decomposition_job,
     "split_chronological": demand.split_chronological_job,
     "demand_time_series_folds": demand.demand_time_series_folds_job,
+    "ride_profile": profile.ride_profile_job,
 }
 
 
