@@ -51,8 +51,9 @@ def monthly_usage_job(spark: SparkSession, base: str) -> DataFrame:
     return monthly_usage(*load_usage(spark, base))
 
 
-def plan_revenue(usage: DataFrame, subscribers: DataFrame, plans: DataFrame) -> DataFrame:
-    """Fee plus overage on minutes, messages and whole gigabytes, per user-month.
+def with_revenue(usage: DataFrame, subscribers: DataFrame, plans: DataFrame) -> DataFrame:
+    """Usage rows with tariff, city and ``revenue``: fee plus overage on minutes, messages
+    and whole gigabytes.
 
     The plan table has one row per tariff, so it is broadcast; subscribers join on
     user_id (one row each).
@@ -67,8 +68,13 @@ def plan_revenue(usage: DataFrame, subscribers: DataFrame, plans: DataFrame) ->
                + over("minutes", "minutes_included") * F.col("rub_per_minute")
                + over("messages", "messages_included") * F.col("rub_per_message")
                + F.ceil(over("mb_used", "mb_per_month_included") / F.lit(1024.0)) * F.col("rub_per_gb"))
-    return j.select("user_id", "month", "tariff", "city", "minutes", "messages", "mb_used",
-                    revenue.cast("long").alias("revenue"))
+    return j.withColumn("revenue", revenue.cast("long"))
+
+
+def plan_revenue(usage: DataFrame, subscribers: DataFrame, plans: DataFrame) -> DataFrame:
+    """Monthly revenue per subscriber."""
+    return with_revenue(usage, subscribers, plans).select(
+        "user_id", "month", "tariff", "city", "minutes", "messages", "mb_used", "revenue")
 
 
 def revenue_job_inputs(spark: SparkSession, base: str):
