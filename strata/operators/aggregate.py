@@ -109,3 +109,23 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k
     """
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
+
+
+def running_sums_desc(df: DataFrame, order: str, cols: Sequence[str], parts: int) -> DataFrame:
+    """Cumulative sums of ``cols`` over rows in descending ``order`` (one row per distinct
+    ``order`` value expected), as ``cum_<col>``.
+
+    The rows are range-partitioned on ``order``; each partition's totals (one row per
+    partition) give its starting offsets, and a window within the partition adds the
+    rest. No task ever holds more than one range, unlike an unpartitioned window.
+    """
+    cols = list(cols)
+    ranged = df.repartitionByRange(parts, F.col(order).desc()).withColumn("_pid", F.spark_partition_id())
+    totals = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                      for c in cols])
+    within = Window.partitionBy("_pid").orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding,
+                                                                                 Window.currentRow)
+    j = ranged.join(F.broadcast(offsets), "_pid")
+    return j.select(*df.columns, *[(F.col(f"_o_{c}") + F.sum(c).over(within)).alias(f"cum_{c}") for c in cols])

@@ -93,7 +93,8 @@ def classifier(kind: str, label: str, seed: int = SEED, **params):
     if kind == "boosted":
         return GBTClassifier(labelCol=label, featuresCol="features", seed=seed,
                              maxIter=params.get("trees", 50), maxDepth=params.get("depth", 4),
-                             stepSize=params.get("rate", 0.1))
+                             stepSize=params.get("rate", 0.1), subsamplingRate=params.get("subsample", 1.0),
+                             minInstancesPerNode=params.get("min_rows", 1))
     raise ValueError(f"unknown classifier {kind}")
 
 
