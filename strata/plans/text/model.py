@@ -37,9 +37,16 @@ THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 11)]
 REBALANCING = ("as_is", "upsampled", "downsampled")
 
 
+def tokens() -> F.Column:
+    """Terms of the text; a document without text has none."""
+    return F.coalesce(terms("text"), F.array().cast("array<string>")).alias("tokens")
+
+
 def labelled_rows(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
-    docs = load_docs(spark, base).join(read_table(spark, base, "labels").select("doc_id", LABEL), "doc_id")
-    rows = docs.select("doc_id", terms("text").alias("tokens"), F.col(LABEL).cast("double").alias(LABEL))
+    """Documents whose toxicity label is known, with their terms."""
+    labels = read_table(spark, base, "labels").where(F.col(LABEL).isNotNull()).select("doc_id", LABEL)
+    docs = load_docs(spark, base).join(labels, "doc_id")
+    rows = docs.select("doc_id", tokens(), F.col(LABEL).cast("double").alias(LABEL))
     return exact_share_split(rows, "doc_id", [LABEL], TRAIN_SHARE, seed)
 
 
@@ -125,7 +132,7 @@ def toxic_comment_classifier_job(spark: SparkSession, base: str) -> DataFrame:
     out, chosen, model, cut, _, rows = train_classifier(spark, base)
     tag = source_tag(base)
     learn.save_model(model, table_path(spark, f"toxic_classifier_{tag}/model"))
-    docs = load_docs(spark, base).select("doc_id", terms("text").alias("tokens"))
+    docs = load_docs(spark, base).select("doc_id", tokens())
     scored = predict(model, docs, cut).select("doc_id", F.col("score").alias("toxic_probability"),
                                               F.col("prediction").cast("int").alias("toxic_label"),
                                               F.lit(chosen).alias("variant"), F.lit(cut).alias("threshold"))
