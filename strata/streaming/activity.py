@@ -5,12 +5,13 @@ per micro-batch with overwrite semantics keyed by the batch id or by date, so a
 that Spark replays after a failure rewrites the same rows instead of adding more, and
 the checkpoint makes a restarted query resume where it stopped.
 
-* Bucket metrics: the two streams are unioned into one shape, exact repeats are
-  dropped by a streaming deduplication, and a 15-minute window aggregate keeps, per
-  bucket, the feed and messenger user sets and counts. The watermark trails the
-  latest event time by the promised lateness (72 hours) plus a margin, which bounds
-  the state. In update mode each batch emits the buckets it changed; the bucket
-  table is the latest emitted version of every bucket.
+* Bucket metrics: the two streams are unioned into one shape and cut into 15-minute
+  buckets. Exact repeats are dropped by one streaming dedupe, and one row per
+  (bucket, product, user) is kept by another, so counts and exact distinct users are
+  plain sums per bucket. The watermark trails the latest bucket by the promised
+  lateness (72 hours) plus a margin, which bounds all state. In update mode each
+  batch emits the buckets it changed; the bucket table is the latest emitted
+  version of every bucket.
 * Alerts: after the bucket rows of a batch are stored, every closed bucket not yet
   judged is judged once against the stored history, and alerting verdicts go to
   the outbox. A bucket is closed once the run clock is past its end.
@@ -64,17 +65,29 @@ def unified_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def streaming_bucket_aggregate(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Watermarked dedupe, then per-bucket user sets and counts (exact distinct users)."""
-    e = events.withColumn("event_time", F.col("time").cast("timestamp")).withWatermark("event_time", delay)
-    e = e.dropDuplicates()
+    """Per-bucket counts and exact distinct users, with bounded state.
+
+    The watermark sits on the bucket start. One branch drops exact repeat rows and
+    contributes the view, like and message counts; the other keeps one row per
+    (bucket, product, user) and contributes the user counts. Both dedupes are keyed
+    on the watermarked bucket, so their state expires, and the final aggregate is a
+    plain sum per bucket: no bucket ever holds a set of its users in state.
+    """
+    e = (events.withColumn("bucket", F.window(F.col("time").cast("timestamp"), BUCKET).start)
+         .withWatermark("bucket", delay))
     is_feed, is_msg = F.col("kind") == "feed", F.col("kind") == "msg"
-    agg = e.groupBy(F.window("event_time", BUCKET).alias("w")).agg(
-        F.size(F.collect_set(F.when(is_feed, F.col("user_id")))).cast("long").alias("feed_users"),
-        F.count_if(is_feed & (F.col("action") == "view")).alias("views"),
-        F.count_if(is_feed & (F.col("action") == "like")).alias("likes"),
-        F.size(F.collect_set(F.when(is_msg, F.col("user_id")))).cast("long").alias("messenger_users"),
-        F.count_if(is_msg).alias("messages"))
-    return agg.select(F.col("w.start").cast("timestamp_ntz").alias("ts"), "feed_users", "views", "likes",
+    zero = F.lit(0).cast("long")
+    counts = e.dropDuplicates().select(
+        "bucket", zero.alias("feed_users"),
+        (is_feed & (F.col("action") == "view")).cast("long").alias("views"),
+        (is_feed & (F.col("action") == "like")).cast("long").alias("likes"),
+        zero.alias("messenger_users"), is_msg.cast("long").alias("messages"))
+    users = e.select("bucket", "kind", "user_id").dropDuplicates(["bucket", "kind", "user_id"]).select(
+        "bucket", is_feed.cast("long").alias("feed_users"), zero.alias("views"), zero.alias("likes"),
+        is_msg.cast("long").alias("messenger_users"), zero.alias("messages"))
+    agg = counts.unionByName(users).groupBy("bucket").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("feed_users", "views", "likes", "messenger_users", "messages")])
+    return agg.select(F.col("bucket").cast("timestamp_ntz").alias("ts"), "feed_users", "views", "likes",
                       "messenger_users", "messages")
 
 
