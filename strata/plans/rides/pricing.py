@@ -69,16 +69,23 @@ def ride_error_features_job(spark: SparkSession, base: str) -> DataFrame:
 def box_stats(df: DataFrame, value: str, by: list[str], approx: bool = False) -> DataFrame:
     """Quartiles, whiskers at the last points within 1.5 IQR, and the outlier count per group.
 
-    Quartiles are exact (``percentile``) by default; ``approx=True`` switches to
-    ``percentile_approx`` for groups too large to hold in one task.
+    Quartiles are exact and linearly interpolated, computed from value counts
+    (``quantiles_from_counts``): repeats collapse in a partial aggregation and no group's
+    values are gathered into one task. ``approx=True`` switches to
+    ``percentile_approx`` for values with very many distinct levels.
     """
+    from strata.operators.aggregate import quantiles_from_counts
+
+    present = df.where(F.col(value).isNotNull())
+    n = df.groupBy(*by).agg(F.count(value).alias("n"))
     if approx:
-        qs = F.percentile_approx(value, [0.25, 0.5, 0.75], 100000)
+        q = present.groupBy(*by).agg(F.percentile_approx(value, [0.25, 0.5, 0.75], 100000).alias("_q")).select(
+            *by, F.col("_q")[0].cast("double").alias("q1"), F.col("_q")[1].cast("double").alias("median"),
+            F.col("_q")[2].cast("double").alias("q3"))
     else:
-        qs = F.percentile(value, [0.25, 0.5, 0.75])
-    quart = df.groupBy(*by).agg(F.count(value).alias("n"), qs.alias("_q")).select(
-        *by, "n", F.col("_q")[0].cast("double").alias("q1"), F.col("_q")[1].cast("double").alias("median"),
-        F.col("_q")[2].cast("double").alias("q3"))
+        counts = present.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_w"))
+        q = quantiles_from_counts(counts, by, value, "_w", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    quart = n.join(q, by, "left").select(*by, "n", "q1", "median", "q3")
     fences = quart.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
                   .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     j = df.select(*by, value).join(fences.select(*by, "_lo", "_hi"), by)
