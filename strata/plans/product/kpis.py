@@ -223,6 +223,27 @@ def cohort_retention_job(spark: SparkSession, base: str, as_of: date = COHORT_AS
     return cohort_retention(feed, messages, as_of, lookback)
 
 
+def cohort_retention_curve(feed: DataFrame, messages: DataFrame, as_of: date,
+                           lookback: int = COHORT_LOOKBACK) -> DataFrame:
+    """Retention of each cohort n days after its start: active users over cohort size.
+
+    Built on :func:`cohort_retention`; a cohort's size is its activity on its start
+    date, when every member is active by definition of the start date.
+    """
+    act = cohort_retention(feed, messages, as_of, lookback)
+    size = act.where(F.col("event_date") == F.col("start_date")).select(
+        "product", "start_date", F.col("active_users").alias("cohort_size"))
+    return act.join(size, ["product", "start_date"]).select(
+        "product", "start_date", F.datediff("event_date", "start_date").alias("day_n"), "cohort_size",
+        "active_users", safe_ratio("active_users", "cohort_size").alias("retention"))
+
+
+def cohort_retention_curve_job(spark: SparkSession, base: str, as_of: date = COHORT_AS_OF,
+                               lookback: int = COHORT_LOOKBACK) -> DataFrame:
+    feed, messages = load_logs(spark, base)
+    return cohort_retention_curve(feed, messages, as_of, lookback)
+
+
 def post_reach(feed: DataFrame) -> DataFrame:
     """Per post: distinct users reached, views, likes and ctr (repeats dropped)."""
     d = distinct_rows(feed)

@@ -37,6 +37,9 @@ def statements() -> dict[str, str]:
             PKG, "audience_overlap", first=a - timedelta(days=kpis.AUDIENCE_DAYS), end=a),
         "cohort_retention": reference_sql.load(
             PKG, "cohort_retention", first=ca - timedelta(days=kpis.COHORT_LOOKBACK), last=ca - timedelta(days=1)),
+        "cohort_retention_curve": reference_sql.load(
+            PKG, "cohort_retention_curve", cohorts=reference_sql.load(
+                PKG, "cohort_retention", first=ca - timedelta(days=kpis.COHORT_LOOKBACK), last=ca - timedelta(days=1))),
         "top_posts": reference_sql.load(PKG, "top_posts", k=kpis.TOP_POSTS),
         "message_flow": reference_sql.load(PKG, "message_flow", day=a - timedelta(days=1)),
         "hourly_feed_resample": reference_sql.load(PKG, "hourly_feed_resample"),

@@ -11,7 +11,7 @@ PKG = "strata.plans.transfers"
 def statements() -> dict[str, str]:
     out = {n: reference_sql.load(PKG, n) for n in
            ["transfer_quarantine", "transfer_rule_audit", "transfer_duplicate_report",
-            "customer_type_shares", "route_value_counts"]}
+            "customer_type_shares", "route_value_counts", "transfer_monthly_trend"]}
     out["regulatory_volume_report"] = reference_sql.load(
         PKG, "regulatory_volume_report", start=reporting.REPORT_START, end=reporting.REPORT_END,
         currency=reporting.CURRENCY)

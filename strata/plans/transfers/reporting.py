@@ -159,3 +159,26 @@ def top_customers_by_volume_job(spark: SparkSession, base: str, k: int = TOP_CUS
     return with_totals(top, total).select(
         "customer_id", "country", "volume", "transfers",
         safe_ratio(F.col("volume"), F.col("_total")).alias("share"))
+
+
+def monthly_trend(flagged: DataFrame) -> DataFrame:
+    """Validated amount and count per (month, route class), with the change in amount
+    against the previous calendar month of the same class (null when that month has
+    no validated transfers)."""
+    valid = flagged.where(is_valid())
+    per = valid.groupBy(F.trunc("transaction_date", "month").alias("month"),
+                        route_class("currency_route").alias("route_class")).agg(
+        F.sum(F.col("amount_gbp").cast(MONEY)).cast(MONEY).alias("validated_amount"),
+        F.count(F.lit(1)).alias("validated_count"))
+    prev = per.select(F.add_months("month", 1).alias("month"), "route_class",
+                      F.col("validated_amount").alias("previous_amount"))
+    j = per.join(prev, ["month", "route_class"], "left")
+    change = F.try_divide((F.col("validated_amount") - F.col("previous_amount")).cast("double") * 100.0,
+                          F.when(F.col("previous_amount") != 0, F.col("previous_amount").cast("double")))
+    return j.select("month", "route_class", "validated_amount", "validated_count", "previous_amount",
+                    change.alias("change_pct"))
+
+
+def transfer_monthly_trend_job(spark: SparkSession, base: str) -> DataFrame:
+    transfers, holders = load(spark, base)
+    return monthly_trend(flag_transfers(transfers, holders))

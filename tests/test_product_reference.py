@@ -13,6 +13,7 @@ JOBS = {
     "core_audience": kpis.core_audience_job,
     "audience_overlap": kpis.audience_overlap_job,
     "cohort_retention": kpis.cohort_retention_job,
+    "cohort_retention_curve": kpis.cohort_retention_curve_job,
     "top_posts": kpis.top_posts_job,
     "message_flow": kpis.message_flow_job,
     "hourly_feed_resample": kpis.hourly_feed_resample_job,

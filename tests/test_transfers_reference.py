@@ -12,6 +12,7 @@ JOBS = {
     "transfer_duplicate_report": reporting.transfer_duplicate_report_job,
     "customer_type_shares": reporting.customer_type_shares_job,
     "route_value_counts": reporting.route_value_counts_job,
+    "transfer_monthly_trend": reporting.transfer_monthly_trend_job,
     "top_customers_by_volume": reporting.top_customers_by_volume_job,
 }
 
