@@ -13,4 +13,5 @@ def statements() -> dict[str, str]:
              "churn_rate_by_segment", "subscriber_lifespan"]
     out = {n: reference_sql.load(PKG, n) for n in names}
     out["usage_histogram"] = reference_sql.load(PKG, "usage_histogram", bins=usage.HISTOGRAM_BINS)
+    out["tariff_month_report"] = reference_sql.load(PKG, "tariff_month_report", usage=out["monthly_usage"])
     return out

@@ -64,11 +64,31 @@ def with_revenue(usage: DataFrame, subscribers: DataFrame, plans: DataFrame) ->
     def over(used, included):
         return F.greatest(F.lit(0), F.col(used) - F.col(included))
 
-    revenue = (F.col("rub_monthly_fee")
-               + over("minutes", "minutes_included") * F.col("rub_per_minute")
-               + over("messages", "messages_included") * F.col("rub_per_message")
-               + F.ceil(over("mb_used", "mb_per_month_included") / F.lit(1024.0)) * F.col("rub_per_gb"))
-    return j.withColumn("revenue", revenue.cast("long"))
+    parts = {
+        "fee_revenue": F.col("rub_monthly_fee"),
+        "minutes_revenue": over("minutes", "minutes_included") * F.col("rub_per_minute"),
+        "messages_revenue": over("messages", "messages_included") * F.col("rub_per_message"),
+        "internet_revenue": F.ceil(over("mb_used", "mb_per_month_included") / F.lit(1024.0)) * F.col("rub_per_gb"),
+    }
+    j = j.withColumns({name: c.cast("long") for name, c in parts.items()})
+    return j.withColumn("revenue", sum((F.col(n) for n in parts), F.lit(0)).cast("long"))
+
+
+REVENUE_PARTS = ["fee_revenue", "minutes_revenue", "messages_revenue", "internet_revenue"]
+
+
+def tariff_month_report(usage: DataFrame, subscribers: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per tariff and month: subscribers with usage, total revenue and its parts (fee and
+    overage per service), and the share of revenue that is overage."""
+    rev = with_revenue(usage, subscribers, plans)
+    out = rev.groupBy("tariff", "month").agg(
+        F.count(F.lit(1)).alias("subscribers"), F.sum("revenue").cast("long").alias("revenue"),
+        *[F.sum(c).cast("long").alias(c) for c in REVENUE_PARTS])
+    return out.withColumn("overage_share", safe_ratio(F.col("revenue") - F.col("fee_revenue"), F.col("revenue")))
+
+
+def tariff_month_report_job(spark: SparkSession, base: str) -> DataFrame:
+    return tariff_month_report(*revenue_job_inputs(spark, base))
 
 
 def plan_revenue(usage: DataFrame, subscribers: DataFrame, plans: DataFrame) -> DataFrame:
