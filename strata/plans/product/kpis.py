@@ -259,9 +259,13 @@ def top_posts(feed: DataFrame, k: int = TOP_POSTS) -> DataFrame:
 
 
 def top_posts_job(spark: SparkSession, base: str, k: int = TOP_POSTS) -> DataFrame:
-    """Top posts; also exported as a CSV attachment ordered by coverage."""
+    """Top posts; also exported as a CSV attachment ordered by coverage.
+
+    The result has at most ``k`` rows, so it is cached between the export and the
+    return instead of being computed twice.
+    """
     feed, _ = load_logs(spark, base)
-    top = top_posts(feed, k)
+    top = top_posts(feed, k).cache()
     sinks.export_csv(top, table_path(spark, "top_posts_csv"), [F.desc("coverage"), F.asc("post_id")])
     return top
 
