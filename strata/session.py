@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.strata.output.dir"
 
@@ -54,6 +54,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder beside the checkpoints and read it back.
+
+    Cuts lineage as a checkpoint does. Spark knows the size of a stored table, so it can
+    choose by itself whether to broadcast it.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{run_token()}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def output_dir(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write: ``spark.strata.output.dir``, else the warehouse."""
     path = spark.conf.get(OUTPUT_DIR_KEY, None)
