@@ -7,7 +7,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Distinct words in each of a Python worker's two word tables; the older one goes when the newer is full.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_200_000
 #: The vocabulary's own split of a lower-case word into parts; each part ends in one word-end token.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 WORD_END = "</w>"
@@ -28,12 +28,13 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self.marks = {mark: self._encode_alone(mark) for mark in (b"", b",", b".")}
         self.words: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def _learn(self, new: list[bytes]) -> None:
-        keys = [w for w in new if SPECIAL not in w]
-        plain = [w.decode() for w in keys]
+    def _encode_plain(self, words: list[bytes]) -> None:
+        """Add words without special tokens, all in one call of the tokenizer."""
+        plain = [w.decode() for w in words]
         parts = np.array([1 if w.isalpha() else len(PARTS.findall(w.lower())) for w in plain], dtype=np.int64)
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids,
                        dtype="<u4")
@@ -41,11 +42,30 @@ class WordEncoder:
         if len(ends) == parts.sum():
             cuts = np.append(0, ends)[np.append(0, np.cumsum(parts))] * 4
             raw, cuts = ids.tobytes(), cuts.tolist()
-            self.words.update(zip(keys, map(raw.__getitem__, map(slice, cuts[:-1], cuts[1:]))))
-        for word in new:
-            if word not in self.words:
-                alone = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-                self.words[word] = np.array(alone, dtype="<u4").tobytes()
+            self.words.update(zip(words, map(raw.__getitem__, map(slice, cuts[:-1], cuts[1:]))))
+
+    def _encode_alone(self, word: bytes) -> bytes:
+        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _learn(self, new: set[bytes]) -> None:
+        split = {word: self._stem(word) for word in new if SPECIAL not in word}
+        stems = {stem for stem, _ in split.values()}.difference(self.words)
+        if stems:
+            self._encode_plain(list(stems))
+        for word, (stem, mark) in split.items():
+            if stem in self.words:
+                self.words[word] = self.words[stem] + self.marks[mark]
+        for word in new.difference(self.words):
+            self.words[word] = self._encode_alone(word)
+
+    @staticmethod
+    def _stem(word: bytes) -> tuple[bytes, bytes]:
+        """A word as its lower-case letters and the comma or full stop behind them, else whole."""
+        if word.isalpha():  # of ASCII letters only, here and below
+            return word.lower(), b""
+        if word[-1:] in (b",", b".") and word[:-1].isalpha():
+            return word[:-1].lower(), word[-1:]
+        return word, b""
 
     def encode(self, text: str) -> bytes:
         """The text's ids, as bytes of little-endian unsigned 32-bit numbers."""
@@ -57,7 +77,7 @@ class WordEncoder:
                 new = set(words)
             known = self.older.keys() & new
             self.words.update((w, self.older[w]) for w in known)
-            if new := list(new - known):
+            if new := new - known:
                 self._learn(new)
         return b"".join(map(self.words.__getitem__, words))
 
