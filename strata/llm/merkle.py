@@ -141,7 +141,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     names = [*COMPARED_NAMES, "part", "end", "text"]
     walked = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-              .repartitionByRange(*order).sortWithinPartitions(*order)
+              .repartitionByRange(order[0]).sortWithinPartitions(*order)
               .mapInPandas(walk, f"{COMPARED}, part int, end int, text string").checkpoint())
 
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
