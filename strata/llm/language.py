@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.session import stored
 from strata.sources.tables import read_table
 
 WINDOW = 256
@@ -162,10 +163,11 @@ def training_windows(labelled: DataFrame, sample: int = SAMPLE, seed: int = SEED
     """``(lang, bytes)`` windows from about ``sample`` documents of each language.
 
     Which documents are taken follows from a hash of their ids. Rare languages are taken whole.
+    The counts are stored first: Spark then sees how small they are and leaves the texts in place.
     Only these windows reach Spark's driver: at most ``WINDOWS_PER_TEXT`` times 256 bytes for
     each sampled document.
     """
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    counts = stored(labelled.groupBy("lang").agg(F.count("*").alias("n")), "language-counts")
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 32)) / float(1 << 32)
     chosen = labelled.join(counts, "lang").where(drawn * F.col("n") < sample).select("doc_id", "lang", "text")
 
