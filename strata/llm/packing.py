@@ -12,6 +12,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from strata.sources.tables import read_table
 
 CAPACITY = 4096
 END_ID = 1
+#: Documents whose new words are encoded in one call.
+TOGETHER = 100
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -41,8 +44,10 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
         words = encoder(vocabulary)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = words.encode(text or "") + end
+            texts = [text or "" for text in batch["text"]]
+            encoded = chain.from_iterable(words.encode(texts[at:at + TOGETHER]) for at in range(0, len(texts), TOGETHER))
+            for doc_id, ids in zip(batch["doc_id"], encoded):
+                ids += end
                 for k, at in enumerate(range(0, len(ids), step)):
                     piece = ids[at:at + step]
                     rows.append((doc_id, k, at // 4, len(piece) // 4, zlib.crc32(piece), piece)[:5 + with_ids])

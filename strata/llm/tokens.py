@@ -7,7 +7,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Distinct words in each of a Python worker's two word tables; the older one goes when the newer is full.
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 500_000
 #: The vocabulary's own split of a lower-case word into parts; each part ends in one word-end token.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 WORD_END = "</w>"
@@ -67,19 +67,17 @@ class WordEncoder:
             return word[:-1].lower(), word[-1:]
         return word, b""
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids, as bytes of little-endian unsigned 32-bit numbers."""
-        words = text.encode().split()  # of bytes: at ASCII white space only
-        new = set(words).difference(self.words)
-        if new:
-            if len(self.words) > CACHED_WORDS:
-                self.words, self.older = {}, self.words
-                new = set(words)
-            known = self.older.keys() & new
-            self.words.update((w, self.older[w]) for w in known)
-            if new := new - known:
-                self._learn(new)
-        return b"".join(map(self.words.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as bytes of little-endian unsigned 32-bit numbers."""
+        split = [text.encode().split() for text in texts]  # of bytes: at ASCII white space only
+        if len(self.words) > CACHED_WORDS:
+            self.words, self.older = {}, self.words
+        new = set().union(*split).difference(self.words)
+        known = self.older.keys() & new
+        self.words.update((w, self.older[w]) for w in known)
+        if new := new - known:
+            self._learn(new)
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 _encoders: dict[str, WordEncoder] = {}

@@ -80,9 +80,9 @@ def test_word_encoder_equals_the_tokenizer():
              "word " * 500, "ñandú café 日本語 🙂"]
     words, whole = WordEncoder(path), Tokenizer.from_file(path)
     for _ in range(2):
-        for text in texts:
+        for text, ids in zip(texts, words.encode(texts)):
             expected = whole.encode(text, add_special_tokens=False).ids
-            assert np.frombuffer(words.encode(text), "<u4").tolist() == expected
+            assert np.frombuffer(ids, "<u4").tolist() == expected
 
 
 def test_sequences_hold_every_document_once(spark):
