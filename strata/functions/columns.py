@@ -46,8 +46,8 @@ def round_half_even(c: str | Column, digits: int = 0) -> Column:
 def pct_gap(actual: str | Column, reference: str | Column, digits: int = 2) -> Column:
     """``round(100 * (actual - reference) / reference, digits)``; null for a 0 or null divisor."""
     ref = col_(reference)
-    ratio = F.try_divide(col_(actual) - ref, F.when(ref != 0, ref))
-    return round_half_even(ratio * 100.0, digits)
+    gap = F.try_divide((col_(actual) - ref) * 100.0, F.when(ref != 0, ref))
+    return round_half_even(gap, digits)
 
 
 def within_tolerance_flag(quote: str | Column, actual: str | Column, tol: float = 0.2) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import safe_ratio
+from strata.operators.ordered import running_totals
 
 
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
@@ -59,7 +60,10 @@ def equal_width_histogram(df: DataFrame, value: str, by: Sequence[str], bins: in
     by = list(by)
     bounds = df.groupBy(*by).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    raw_bin = F.floor((F.col(value) - F.col("_lo")) / F.when(width > 0, width)) + 1
+    near = F.floor((F.col(value) - F.col("_lo")) / F.when(width > 0, width)) + 1
+    # the division may miss an edge by rounding: compare with the edges as they are reported
+    raw_bin = (F.when(F.col(value) < F.col("_lo") + (near - 1) * width, near - 1)
+               .when(F.col(value) >= F.col("_lo") + near * width, near + 1).otherwise(near))
     binned = (df.join(bounds, by)
               .withColumn("bin", F.least(F.coalesce(raw_bin, F.lit(1)), F.lit(bins)).cast("int"))
               .groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count")))
@@ -83,11 +87,9 @@ def quantiles_from_counts(counts: DataFrame, by: Sequence[str], value: str, weig
     the result interpolates between the values at ``floor(h)`` and ``ceil(h)``.
     """
     by = list(by)
-    w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = (counts.withColumn("_hi_pos", F.sum(weight).over(w))
-           .withColumn("_lo_pos", F.col("_hi_pos") - F.col(weight)))
-    n = counts.groupBy(*by).agg(F.sum(weight).alias("_n"))
-    cum = cum.join(n, by)
+    cum = (running_totals(counts.select(*by, value, weight), by, [value], {"_hi_pos": F.col(weight)})
+           .withColumn("_lo_pos", F.col("_hi_pos") - F.col(weight))
+           .withColumnRenamed("_hi_pos_total", "_n"))
     aggs = []
     for name, p in probs.items():
         h = (F.col("_n") - 1) * F.lit(float(p))

@@ -19,9 +19,8 @@ PROFILE_QUANTILES = {"q25": 0.25, "q50": 0.50, "q75": 0.75}
 
 
 def type_name(dt: T.DataType) -> str:
-    """Spark SQL type name, with timestamps without time zone shown as ``timestamp``."""
-    name = dt.simpleString()
-    return "timestamp" if name == "timestamp_ntz" else name
+    """Spark SQL type name."""
+    return dt.simpleString()
 
 
 def column_profile(df: DataFrame) -> DataFrame:

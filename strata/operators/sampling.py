@@ -74,8 +74,8 @@ def downsample(df: DataFrame, key: str, label: str, fraction: float, seed: int,
 
 
 def class_weights(df: DataFrame, label: str) -> DataFrame:
-    """Balanced weights ``N / (C * N_class)`` per class."""
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
+    """Balanced weights ``N / (C * N_class)`` per class; rows without a label belong to none."""
+    counts = df.where(F.col(label).isNotNull()).groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
     n = F.sum("rows").over(Window.partitionBy())
     c = F.count(F.lit(1)).over(Window.partitionBy())
     return counts.withColumn("weight", safe_ratio(n, c * F.col("rows")))

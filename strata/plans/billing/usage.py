@@ -59,7 +59,7 @@ def with_revenue(usage: DataFrame, subscribers: DataFrame, plans: DataFrame) ->
     user_id (one row each).
     """
     subs = subscribers.select("user_id", "tariff", F.trim("city").alias("city"))
-    j = usage.join(subs, "user_id").join(F.broadcast(plans), F.col("tariff") == F.col("plan_name"))
+    j = usage.join(subs, "user_id").join(plans, F.col("tariff") == F.col("plan_name"))
 
     def over(used, included):
         return F.greatest(F.lit(0), F.col(used) - F.col(included))
@@ -153,7 +153,7 @@ def usage_users(calls: DataFrame, messages: DataFrame, sessions: DataFrame) -> D
 def idle_subscribers_job(spark: SparkSession, base: str) -> DataFrame:
     """Subscribers with no call, message or session row at all."""
     subs = read_table(spark, base, "subscribers")
-    active = usage_users(*load_usage(spark, base))
+    active = usage_users(*load_usage(spark, base)).distinct()
     return subs.join(active, "user_id", "left_anti").select("user_id", "tariff", "reg_date", "churn_date")
 
 

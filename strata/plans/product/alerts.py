@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from strata.plans.product.events import bucket_measures, load_logs
 from strata.plans.product.kpis import RUN_TIME, bucket_metrics
 from strata.sources import sinks
-from strata.session import table_path
+from strata.session import stored, table_path
 
 ALERT_METRICS = ["feed_users", "views", "likes", "ctr", "messenger_users", "messages"]
 BAND_N = 5
@@ -77,7 +77,7 @@ def alert_messages(verdicts: DataFrame) -> DataFrame:
 def anomaly_alert_run_job(spark: SparkSession, base: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Latest verdicts; alerting metrics are written to the outbox."""
     feed, messages = load_logs(spark, base)
-    verdicts = anomaly_alert_run(feed, messages, run_time).cache()
+    verdicts = stored(anomaly_alert_run(feed, messages, run_time), "alert-verdicts")
     sinks.write_outbox(spark, alert_messages(verdicts), table_path(spark, "outbox"),
                        f"alerts {run_time:%Y-%m-%d %H:%M}")
     return verdicts

@@ -106,7 +106,7 @@ def activity_cube(feed: DataFrame, messages: DataFrame, day: date) -> DataFrame:
 
 def load_cube_day(spark: SparkSession, feed: DataFrame, messages: DataFrame, day: date, path: str) -> DataFrame:
     """Compute the cube of ``day`` and replace that partition of the cube table at ``path``."""
-    sinks.write_partitions(activity_cube(feed, messages, day), path, "event_date")
+    sinks.replace_partition(activity_cube(feed, messages, day), path, "event_date", day.isoformat())
     return read_cube(spark, path).where(F.col("event_date") == F.lit(day))
 
 

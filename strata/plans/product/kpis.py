@@ -18,7 +18,7 @@ from strata.plans.product.events import (
     bucket_measures, event_date, feed_measures, floor_15, in_days, in_time, is_like, is_view,
     load_logs, merge_feed_messenger, messenger_measures, ts_literal)
 from strata.sources import sinks
-from strata.session import table_path
+from strata.session import stored, table_path
 
 # Default run parameters of the scheduled jobs.
 AS_OF = date(2026, 4, 15)
@@ -261,11 +261,11 @@ def top_posts(feed: DataFrame, k: int = TOP_POSTS) -> DataFrame:
 def top_posts_job(spark: SparkSession, base: str, k: int = TOP_POSTS) -> DataFrame:
     """Top posts; also exported as a CSV attachment ordered by coverage.
 
-    The result has at most ``k`` rows, so it is cached between the export and the
-    return instead of being computed twice.
+    The result is stored between the export and the return, so it is computed once and
+    always from the current input.
     """
     feed, _ = load_logs(spark, base)
-    top = top_posts(feed, k).cache()
+    top = stored(top_posts(feed, k), "top-posts")
     sinks.export_csv(top, table_path(spark, "top_posts_csv"), [F.desc("coverage"), F.asc("post_id")])
     return top
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators.ordered import running_totals
 from strata.functions.columns import pct_gap, right_closed_bin, round_half_even, safe_ratio, within_tolerance_flag
 from strata.operators.clean import distinct_rows
 from strata.sources.tables import read_table
@@ -66,25 +67,19 @@ def ride_error_features_job(spark: SparkSession, base: str) -> DataFrame:
     return ride_error_features(load(spark, base))
 
 
-def box_stats(df: DataFrame, value: str, by: list[str], approx: bool = False) -> DataFrame:
+def box_stats(df: DataFrame, value: str, by: list[str]) -> DataFrame:
     """Quartiles, whiskers at the last points within 1.5 IQR, and the outlier count per group.
 
     Quartiles are exact and linearly interpolated, computed from value counts
     (``quantiles_from_counts``): repeats collapse in a partial aggregation and no group's
-    values are gathered into one task. ``approx=True`` switches to
-    ``percentile_approx`` for values with very many distinct levels.
+    values are gathered into one task.
     """
     from strata.operators.aggregate import quantiles_from_counts
 
     present = df.where(F.col(value).isNotNull())
     n = df.groupBy(*by).agg(F.count(value).alias("n"))
-    if approx:
-        q = present.groupBy(*by).agg(F.percentile_approx(value, [0.25, 0.5, 0.75], 100000).alias("_q")).select(
-            *by, F.col("_q")[0].cast("double").alias("q1"), F.col("_q")[1].cast("double").alias("median"),
-            F.col("_q")[2].cast("double").alias("q3"))
-    else:
-        counts = present.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_w"))
-        q = quantiles_from_counts(counts, by, value, "_w", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    counts = present.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_w"))
+    q = quantiles_from_counts(counts, by, value, "_w", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     quart = n.join(q, by, "left").select(*by, "n", "q1", "median", "q3")
     fences = quart.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
                   .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
@@ -107,7 +102,7 @@ def impute_by_ratio(df: DataFrame, target: str, base_col: str, by: list[str], ke
     """Fill a null or 0 ``target`` as ``round(base / mean(base / target), 1)`` per group."""
     usable = F.col(target).isNotNull() & F.col(base_col).isNotNull() & (F.col(target) != 0)
     ratios = df.groupBy(*by).agg(F.avg(F.when(usable, F.col(base_col) / F.col(target))).alias("_ratio"))
-    j = df.join(F.broadcast(ratios), by, "left") if len(by) else df
+    j = df.join(ratios, by, "left") if len(by) else df
     missing = F.col(target).isNull() | (F.col(target) == 0)
     filled = F.when(missing, round_half_even(F.try_divide(F.col(base_col), F.col("_ratio")), 1)) \
               .otherwise(F.col(target))
@@ -149,7 +144,8 @@ def ordinal_codes(df: DataFrame, col: str, code: str) -> DataFrame:
     Ranked over the distinct values only, whose number is the column's cardinality.
     """
     values = df.select(col).where(F.col(col).isNotNull()).distinct()
-    return values.select(col, (F.row_number().over(Window.orderBy(col)) - 1).cast("int").alias(code))
+    placed = running_totals(values, [], [col], {"_position": F.lit(1)})
+    return placed.select(col, (F.col("_position") - 1).cast("int").alias(code))
 
 
 def ordinal_encode_job(spark: SparkSession, base: str) -> DataFrame:

@@ -1,7 +1,7 @@
 -- Column profile of the ride table: one row per column with counts, mode and numeric summary.
 WITH types AS (
     SELECT column_name,
-           CASE lower(data_type) WHEN 'varchar' THEN 'string' WHEN 'integer' THEN 'int' ELSE lower(data_type) END
+           CASE lower(data_type) WHEN 'varchar' THEN 'string' WHEN 'integer' THEN 'int' WHEN 'timestamp' THEN 'timestamp_ntz' ELSE lower(data_type) END
                AS data_type,
            lower(data_type) IN ('bigint', 'integer', 'double', 'float', 'smallint', 'tinyint') AS numeric
     FROM information_schema.columns WHERE table_name = 'rides'

@@ -90,4 +90,5 @@ def source_tag(base: str) -> str:
     """Short stable tag for an input folder, so outputs of different inputs stay apart."""
     import hashlib
 
-    return hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:10]
+    place = base if "://" in base else os.path.abspath(base)
+    return hashlib.sha1(place.encode()).hexdigest()[:10]

@@ -26,6 +26,13 @@ def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
        .parquet(path))
 
 
+def replace_partition(df: DataFrame, path: str, partition_col: str, value: str) -> None:
+    """Replace one partition of a table, also by no rows, and leave the others untouched."""
+    names = df.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    folder = names.getPartitionPathString(partition_col, value)
+    df.drop(partition_col).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a whole table."""
     df.write.mode("overwrite").parquet(path)
@@ -52,7 +59,7 @@ def write_outbox(spark: SparkSession, messages: DataFrame, path: str, created_fo
     sending them twice.
     """
     out = messages.select(F.lit(created_for).alias("created_for"), "kind", "subject", "text")
-    write_partitions(out, path, "created_for")
+    replace_partition(out, path, "created_for", created_for)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ def test_profile_matches_brute_force(spark):
             (5, 2.5, "c", None)]
     df = spark.createDataFrame(rows, "n bigint, x double, s string, t timestamp_ntz")
     got = {r["column_name"]: r for r in column_profile(df).collect()}
-    assert got["n"]["data_type"] == "bigint" and got["t"]["data_type"] == "timestamp"
+    assert got["n"]["data_type"] == "bigint" and got["t"]["data_type"] == "timestamp_ntz"
     for i, name in enumerate(["n", "x", "s", "t"]):
         values = [r[i] for r in rows if r[i] is not None]
         r = got[name]
