@@ -33,6 +33,8 @@ RATE = 0.01
 SEED = 42
 #: Windows that are judged at once.
 BLOCK = 1024
+#: Texts whose windows are held in memory together.
+TOGETHER = 200
 UNKNOWN = "und"
 #: A training row is one whose id has another remainder than this (crc32 of the id as text, modulo FOLDS).
 FOLDS, HELD_OUT = 4, 2
@@ -209,7 +211,8 @@ def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double")
     def judged(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(network.judge(texts.tolist()), columns=["lang_pred", "score"])
+        groups = (texts.iloc[at:at + TOGETHER].tolist() for at in range(0, len(texts), TOGETHER))
+        return pd.DataFrame([row for group in groups for row in network.judge(group)], columns=["lang_pred", "score"])
 
     return docs.select("*", judged("text").alias("_judged")).select(
         *docs.columns, F.col("_judged.lang_pred"), F.col("_judged.score"))

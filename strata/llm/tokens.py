@@ -7,7 +7,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Distinct words in each of a Python worker's two word tables; the older one goes when the newer is full.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 #: The vocabulary's own split of a lower-case word into parts; each part ends in one word-end token.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 WORD_END = "</w>"
