@@ -2,82 +2,68 @@
 
 from __future__ import annotations
 
-import numpy as np
-import regex
+import re
+from struct import pack
+
 from tokenizers import Tokenizer
 
 #: Distinct words in each of a Python worker's two word tables; the older one goes when the newer is full.
 CACHED_WORDS = 250_000
-#: The vocabulary's own split of a lower-case word into parts; each part ends in one word-end token.
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-WORD_END = "</w>"
-SPECIAL = b"<|"
+#: Longer words, in bytes, are encoded each time.
+CACHED_LENGTH = 64
+SPECIAL = "<|"
+#: Words of visible ASCII characters and accented Latin letters: lower-casing is all the normalising they need.
+LATIN = re.compile("[!-~À-ÖØ-öø-įı-ſ]+")
+#: The vocabulary's own split of such a word, in lower case, into parts that are encoded by themselves.
+PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-z0-9ß-öø-ſ]+")
+VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+#: Byte-level vocabularies write a byte as its Latin-1 character; the invisible ones follow from 256 on.
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in VISIBLE)}
+
+
+class Words(dict):
+    """Words and their ids, as bytes of little-endian unsigned 32-bit numbers; a new word is encoded when asked for."""
+
+    def __init__(self, tokenizer: Tokenizer, older: dict[bytes, bytes]):
+        super().__init__()
+        self.tokenizer, self.merges, self.older = tokenizer, tokenizer.model, older
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._encode(word)
+        if len(word) <= CACHED_LENGTH:
+            self[word] = ids
+        return ids
+
+    def _encode(self, word: bytes) -> bytes:
+        if word.isalpha():  # of ASCII letters only
+            ids = [token.id for token in self.merges.tokenize(word.lower().decode())]
+            return pack(f"<{len(ids)}I", *ids)
+        text = word.decode()
+        if SPECIAL in text or not LATIN.fullmatch(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return pack(f"<{len(ids)}I", *ids)
+        parts = PARTS.findall(text.lower())
+        if len(parts) > 1:
+            return b"".join([self[part.encode()] for part in parts])
+        ids = [token.id for token in self.merges.tokenize(
+            parts[0].encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+        return pack(f"<{len(ids)}I", *ids)
 
 
 class WordEncoder:
-    """Encodes texts word by word for a word-end vocabulary, whose tokens never span white space.
-
-    Each distinct word is encoded once and kept as the bytes of its little-endian unsigned
-    32-bit ids. New words go through the tokenizer together; the word-end tokens tell their
-    ids apart. Where the count of those differs from the expected one (letters that
-    change category when normalised), the words are encoded one at a time.
-    """
+    """Encodes texts word by word for a word-end vocabulary, whose tokens never span white space."""
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
-        self.marks = {mark: self._encode_alone(mark) for mark in (b"", b",", b".")}
-        self.words: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def _encode_plain(self, words: list[bytes]) -> None:
-        """Add words without special tokens, all in one call of the tokenizer."""
-        plain = [w.decode() for w in words]
-        parts = np.array([1 if w.isalpha() else len(PARTS.findall(w.lower())) for w in plain], dtype=np.int64)
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids,
-                       dtype="<u4")
-        ends = np.flatnonzero(self.ends[ids]) + 1
-        if len(ends) == parts.sum():
-            cuts = np.append(0, ends)[np.append(0, np.cumsum(parts))] * 4
-            raw, cuts = ids.tobytes(), cuts.tolist()
-            self.words.update(zip(words, map(raw.__getitem__, map(slice, cuts[:-1], cuts[1:]))))
-
-    def _encode_alone(self, word: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def _learn(self, new: set[bytes]) -> None:
-        split = {word: self._stem(word) for word in new if SPECIAL not in word}
-        stems = {stem for stem, _ in split.values()}.difference(self.words)
-        if stems:
-            self._encode_plain(list(stems))
-        for word, (stem, mark) in split.items():
-            if stem in self.words:
-                self.words[word] = self.words[stem] + self.marks[mark]
-        for word in new.difference(self.words):
-            self.words[word] = self._encode_alone(word)
-
-    @staticmethod
-    def _stem(word: bytes) -> tuple[bytes, bytes]:
-        """A word as its lower-case letters and the comma or full stop behind them, else whole."""
-        if word.isalpha():  # of ASCII letters only, here and below
-            return word.lower(), b""
-        if word[-1:] in (b",", b".") and word[:-1].isalpha():
-            return word[:-1].lower(), word[-1:]
-        return word, b""
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as bytes of little-endian unsigned 32-bit numbers."""
-        split = [text.encode().split() for text in texts]  # of bytes: at ASCII white space only
+        self.words = Words(Tokenizer.from_file(path), {})
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids, as bytes of little-endian unsigned 32-bit numbers."""
         if len(self.words) > CACHED_WORDS:
-            self.words, self.older = {}, self.words
-        new = set().union(*split).difference(self.words)
-        known = self.older.keys() & new
-        self.words.update((w, self.older[w]) for w in known)
-        if new := new - known:
-            self._learn(new)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+            self.words.older = {}
+            self.words = Words(self.words.tokenizer, self.words)
+        return b"".join(map(self.words.__getitem__, text.encode().split()))  # of bytes: at ASCII white space only
 
 
 _encoders: dict[str, WordEncoder] = {}

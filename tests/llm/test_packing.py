@@ -77,12 +77,13 @@ def test_reduction_alone_never_costs_a_sequence():
 def test_word_encoder_equals_the_tokenizer():
     path = default_vocabulary()
     texts = ["Don't stop, it's 12 o'clock!!", "a<|endoftext|>b", "İstanbul ΑΣ H̱ x_y", "a\x1cb\x85c　d", "", " \n",
-             "word " * 500, "ñandú café 日本語 🙂"]
+             "word " * 500, "ñandú café 日本語 🙂",
+             "Ÿſß'S «été» x'''ll THE,, " + "ab" * 200]
     words, whole = WordEncoder(path), Tokenizer.from_file(path)
     for _ in range(2):
-        for text, ids in zip(texts, words.encode(texts)):
+        for text in texts:
             expected = whole.encode(text, add_special_tokens=False).ids
-            assert np.frombuffer(ids, "<u4").tolist() == expected
+            assert np.frombuffer(words.encode(text), "<u4").tolist() == expected
 
 
 def test_sequences_hold_every_document_once(spark):
