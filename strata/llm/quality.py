@@ -72,8 +72,9 @@ def resample(docs: DataFrame, wanted_ids: DataFrame, share: float = SHARE, bucke
     likely. Repeated rows are judged one by one. An empty table gives an empty table.
     """
     checkpoint_dir(docs.sparkSession)
+    # The ids grow with the corpus, so they are never broadcast; hashing them spares sorting the texts.
     wanted = wanted_ids.select("doc_id").where("doc_id is not null").distinct().withColumn("wanted", F.lit(True))
-    ratios = log_ratios(docs.select("doc_id", "text").join(wanted, "doc_id", "left"), buckets)
+    ratios = log_ratios(docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "left"), buckets)
 
     @F.pandas_udf("double")
     def weighed(texts: pd.Series) -> pd.Series:
