@@ -42,3 +42,24 @@ def running_totals(df: DataFrame, by: Sequence[Column | str], order: Sequence[Co
     return running.join(parts, ["key", "part"]).select(
         "row.*", *[(F.col(f"r{i}") + F.col(f"b{i}")).alias(name) for i, name in enumerate(names)],
         *[F.col(f"t{i}").alias(f"{name}_total") for i, name in enumerate(names)])
+
+
+def forward_filled(df: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Replace each null by the last earlier value of its column within the group; leading nulls stay.
+
+    Rows are range-partitioned by group and order and written once. One row per group and
+    range carries the last values before it, so a long series spreads over many tasks.
+    """
+    checkpoint_dir(df.sparkSession)
+    last = {c: f"_last{i}" for i, c in enumerate(columns)}
+    ranged = (df.withColumn("_key", F.struct(*by)).withColumn("_place", F.struct(*order))
+              .repartitionByRange("_key", "_place").withColumn("_part", F.spark_partition_id()).checkpoint())
+    ends = ranged.groupBy("_key", "_part").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("_place"))).alias(name) for c, name in last.items()])
+    before = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("_key", "_part", *[F.last(name, True).over(before).alias(name) for name in last.values()])
+    within = (Window.partitionBy("_key", "_part").orderBy("_place")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    filled = ranged.select("*", *[F.last(c, True).over(within).alias(f"_own{name}") for c, name in last.items()])
+    return filled.join(carried, ["_key", "_part"]).select(
+        *[F.coalesce(f"_own{last[c]}", last[c]).alias(c) if c in last else F.col(c) for c in df.columns])

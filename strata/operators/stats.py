@@ -162,3 +162,31 @@ def dispersion(df: DataFrame, by: Sequence[str], measures: Sequence[str]) -> Dat
 
 def share(part: str | Column, whole: str | Column) -> Column:
     return safe_ratio(part, whole)
+
+
+def pooled_t_test(df: DataFrame, value: str, comparisons: Sequence[tuple[str, str, str, str]],
+                  alpha: float = 0.05) -> DataFrame:
+    """Student's tests of equal means with pooled variance, two-sided and for the first mean being larger.
+
+    Each comparison is ``(name, column, a, b)``: rows where ``column`` is ``a`` against those where
+    it is ``b``. All come from one aggregation. The statistic and what follows from it are null
+    where it is undefined: an empty group, no degrees of freedom, or no variance.
+    """
+    sides = [F.when(F.col(column) == label, F.col(value).cast("double"))
+             for _, column, *labels in comparisons for label in labels]
+    moments = df.agg(*[f(x).alias(f"{name}{i}") for i, x in enumerate(sides)
+                       for name, f in (("n", F.count), ("m", F.avg), ("v", F.var_pop))])
+    rows = moments.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("comparison"),
+                 *[F.col(f"{c}{2 * i + side}").alias(f"{long}_{label}") for side, label in enumerate("ab")
+                   for c, long in (("n", "n"), ("m", "mean"), ("v", "var"))])
+        for i, (name, *_) in enumerate(comparisons)])))
+    n_a, n_b, df_ = F.col("n_a"), F.col("n_b"), F.col("df")
+    pooled = F.try_divide(n_a * F.col("var_a") + n_b * F.col("var_b"), F.when(df_ >= 1, df_))
+    error = F.sqrt(F.when(pooled > 0, pooled) * F.try_divide(n_a + n_b, n_a * n_b))
+    t = F.try_divide(F.col("mean_a") - F.col("mean_b"), error)
+    tested = rows.withColumn("df", n_a + n_b - 2).withColumn("t", t)
+    tested = tested.withColumn("p", F.when(F.col("t").isNotNull(), t_two_sided_p("t", F.col("df").cast("double"))))
+    return tested.select("comparison", "n_a", "mean_a", "n_b", "mean_b", "t", "df", F.col("p").alias("p_two_sided"),
+                         F.when(F.col("t") > 0, F.col("p") / 2).otherwise(1 - F.col("p") / 2).alias("p_greater"),
+                         (F.col("p") < alpha).alias("rejected"))

@@ -56,6 +56,7 @@ def statements() -> dict[str, str]:
         "top_posts_in_time_window": reference_sql.load(
             PKG, "top_posts_in_time_window", weekday=0, t1="07:00:00", t2="11:00:00", k=10),
         "country_views_top_with_other": reference_sql.load(PKG, "country_views_top_with_other"),
+        "latest_user_profile": reference_sql.load(PKG, "latest_user_profile"),
         "ctr_by_age_band": reference_sql.load(PKG, "ctr_by_age_band"),
         "user_lifespan": reference_sql.load(PKG, "user_lifespan"),
         "user_views_quantiles": reference_sql.load(PKG, "user_views_quantiles"),

@@ -15,6 +15,7 @@ from strata.operators.stats import ols_line, welch_t_test
 from strata.plans.product.events import FEED, MESSAGES, event_date, is_like, is_view, load_logs
 from strata.sources import sinks
 from strata.session import source_tag, table_path
+from strata.sources.tables import read_table
 
 # Age bands: the label of the first edge the age is below.
 AGE_EDGES = [18, 25, 35, 45, 60]
@@ -238,3 +239,23 @@ def feed_dedupe_job(spark: SparkSession, base: str) -> DataFrame:
     feed_clean.write.mode("overwrite").partitionBy("event_date").parquet(path)
     back = spark.read.parquet(path)
     return back.select(*feed.columns, F.col("event_date").cast("date").alias("event_date"))
+
+
+PROFILE = ("os", "gender", "age", "source", "city", "country", "exp_group")
+
+
+def latest_user_profile(feed: DataFrame) -> DataFrame:
+    """Each user's attributes on their latest row, nulls included; of several, the smallest with nulls last.
+
+    Time is compared first, the latest before the others, so one partial aggregation finds the row
+    however many a user has.
+    """
+    rows = feed.withColumn("os", canonical_os("os"))
+    before = F.timestamp_diff("MICROSECOND", F.col("time"), F.lit("1970-01-01").cast("timestamp_ntz"))
+    ordered = [part for c in PROFILE for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    latest = rows.groupBy("user_id").agg(F.min(F.struct(before.alias("before"), "time", *ordered)).alias("row"))
+    return latest.select("user_id", F.col("row.time").alias("last_seen"), *[f"row.{c}" for c in PROFILE])
+
+
+def latest_user_profile_job(spark: SparkSession, base: str) -> DataFrame:
+    return latest_user_profile(read_table(spark, base, "feed_actions").where("time is not null"))
