@@ -19,6 +19,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Lo
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -155,17 +156,18 @@ def timed(task: Callable[[], object]) -> tuple[object, float]:
     return result, time.perf_counter() - start
 
 
-def ranked_importances(model: PipelineModel, names: Sequence[str]) -> list[tuple[str, float]]:
+def ranked_importances(model: PipelineModel, names: Sequence[str], train: DataFrame) -> list[tuple[str, float]]:
     """Feature importances of the last stage, largest first.
 
-    Tree ensembles report their split-gain importances; a linear model reports the
-    absolute coefficients (its inputs are standardised while fitting).
+    Tree ensembles report their split-gain importances. A linear model's coefficients are in
+    the inputs' own units, so each counts times its input's deviation over the training rows.
     """
     last = model.stages[-1]
     if hasattr(last, "featureImportances"):
         values = last.featureImportances.toArray().tolist()
     else:
-        values = [abs(v) for v in last.coefficients.toArray().tolist()]
+        spread = model.transform(train).select(Summarizer.std(F.col("features"))).first()[0]
+        values = [abs(c * s) for c, s in zip(last.coefficients.toArray().tolist(), spread.toArray().tolist())]
     return sorted(zip(names, values), key=lambda t: (-t[1], t[0]))
 
 

@@ -101,7 +101,7 @@ def furnace_temperature_model_job(spark: SparkSession, base: str) -> DataFrame:
     best = min(range(len(results)), key=lambda i: results[i][1])
     tag = source_tag(base)
     learn.save_model(fitted[best], table_path(spark, f"furnace_temperature_model_{tag}/model"))
-    ranked = learn.ranked_importances(fitted[best], FEATURES)
+    ranked = learn.ranked_importances(fitted[best], FEATURES, train)
     sinks.write_table(spark.createDataFrame([(i + 1, f, float(v)) for i, (f, v) in enumerate(ranked)],
                                             "rank int, feature string, importance double"),
                       table_path(spark, f"furnace_temperature_model_{tag}/importances"))

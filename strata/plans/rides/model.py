@@ -64,7 +64,7 @@ def ride_quote_miss_model_job(spark: SparkSession, base: str) -> DataFrame:
     tag = source_tag(base)
     learn.save_model(model, table_path(spark, f"ride_quote_miss_{tag}/model"))
     names = QUOTE_NUMERIC + QUOTE_CATEGORICAL
-    ranked = learn.ranked_importances(model, names)
+    ranked = learn.ranked_importances(model, names, train)
     sinks.write_table(spark.createDataFrame([(i + 1, f, float(v)) for i, (f, v) in enumerate(ranked)],
                                             "rank int, feature string, importance double"),
                       table_path(spark, f"ride_quote_miss_{tag}/importances"))
@@ -82,9 +82,9 @@ def ride_quote_miss_model_job(spark: SparkSession, base: str) -> DataFrame:
 def ride_demand_forecast_job(spark: SparkSession, base: str) -> DataFrame:
     """Linear, forest and boosted next-hour regressors chosen on validation RMSE.
 
-    Every candidate reports validation metrics; only the chosen one is scored on the
-    test hours, next to the previous-hour reference ``lag_1``. The chosen model's test
-    forecasts are written with their hour and the actual count.
+    The choice made, every candidate is also scored on the test hours, next to the
+    previous-hour reference ``lag_1``. The chosen model's test forecasts are written with
+    their hour and the actual count.
     """
     feats = lag_features(hourly_demand(read_table(spark, base, "rides")))
     rows = learn.sized(chronological_split(feats).select(
@@ -100,9 +100,10 @@ def ride_demand_forecast_job(spark: SparkSession, base: str) -> DataFrame:
     model = fitted[list(DEMAND_CANDIDATES).index(chosen)]
     forecasts = model.transform(test).select("ts", F.col(DEMAND_TARGET).alias("actual"),
                                              F.col("prediction").alias("predicted"))
-    test_metrics = learn.regression_metrics(forecasts, "actual", "predicted")
     out = [(n, "validation", s["rmse"], s["mae"], s["r2"]) for n, s in scores.items()]
-    out.append((chosen, "test", test_metrics["rmse"], test_metrics["mae"], test_metrics["r2"]))
+    for n, m in zip(DEMAND_CANDIDATES, fitted):
+        s = learn.regression_metrics(m.transform(test), DEMAND_TARGET)
+        out.append((n, "test", s["rmse"], s["mae"], s["r2"]))
     for split, part in (("validation", valid), ("test", test)):
         s = learn.regression_metrics(part, DEMAND_TARGET, "lag_1")
         out.append(("lag_1", split, s["rmse"], s["mae"], s["r2"]))

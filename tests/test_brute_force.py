@@ -105,7 +105,8 @@ def test_prune_correlated_matches_greedy_walk(spark, sf001):
 
 
 def test_stop_word_removal_matches_list(spark, sf001):
-    stops = set(StopWordsRemover.loadDefaultStopWords("english"))
+    listed = StopWordsRemover.loadDefaultStopWords("english")
+    stops = set(listed).union(*(word.split("'") for word in listed))  # terms end at apostrophes
     rows = terms.stop_word_removal_job(spark, sf001).collect()
     for r in rows:
         if r["tokens"] is None:

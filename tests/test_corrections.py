@@ -6,8 +6,10 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from strata.functions.columns import pct_gap
+from strata.operators import learn
 from strata.operators.aggregate import equal_width_histogram, quantiles_from_counts
 from strata.operators.sampling import class_weights
+from strata.plans.text.terms import stop_words
 from strata.session import source_tag
 from strata.sources.sinks import replace_partition
 
@@ -49,3 +51,15 @@ def test_tags_of_remote_paths_do_not_depend_on_the_folder(monkeypatch, tmp_path)
     before = source_tag("s3a://bucket/in")
     monkeypatch.chdir(tmp_path)
     assert source_tag("s3a://bucket/in") == before
+
+
+def test_linear_importances_do_not_depend_on_units(spark):
+    rows = [(float(i), float(i * 7 % 11) / 1000, 2.0 * i + 9000 * (i * 7 % 11) / 1000) for i in range(50)]
+    df = spark.createDataFrame(rows, "large double, small double, y double")
+    model = learn.fit(learn.numeric_stages(["large", "small"]), learn.regressor("linear", "y"), df)
+    (first, a), (second, b) = learn.ranked_importances(model, ["large", "small"], df)
+    assert (first, second) == ("large", "small") and 0 < b < a
+
+
+def test_parts_of_contractions_are_stop_words():
+    assert {"isn", "doesn", "ll", "ve", "the"} <= set(stop_words()) and "tree" not in stop_words()

@@ -70,11 +70,11 @@ def test_ride_quote_miss_model(spark, sf001):
 
 def test_ride_demand_forecast_beats_previous_hour(spark, sf001):
     got = rows_by(ride_model.ride_demand_forecast_job(spark, sf001), "model", "split")
-    chosen = [m for m, s in got if s == "test" and m != "lag_1"]
-    assert len(chosen) == 1
+    assert {s: sorted(m for m, of in got if of == s) for s in ("validation", "test")} == dict.fromkeys(
+        ("validation", "test"), sorted([*ride_model.DEMAND_CANDIDATES, "lag_1"]))
     valid = {m: r["rmse"] for (m, s), r in got.items() if s == "validation" and m != "lag_1"}
-    assert chosen[0] == min(valid, key=valid.get)
-    assert got[(chosen[0], "test")]["rmse"] < got[("lag_1", "test")]["rmse"]
+    chosen = min(valid, key=valid.get)
+    assert got[(chosen, "test")]["rmse"] < got[("lag_1", "test")]["rmse"]
 
 
 def test_toxic_classifier_and_roc(spark, sf001):
