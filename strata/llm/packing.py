@@ -13,7 +13,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +24,8 @@ from strata.sources.tables import read_table
 
 CAPACITY = 4096
 END_ID = 1
+#: Texts whose words are held in memory together.
+TOGETHER = 3000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -37,20 +39,22 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
     """
     end, step = end_id.to_bytes(4, "little"), 4 * capacity
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(vocabulary)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = words.encode(text or "") + end
-                for k, at in enumerate(range(0, len(ids), step)):
-                    piece = ids[at:at + step]
-                    rows.append((doc_id, k, at // 4, len(piece) // 4, zlib.crc32(piece), piece)[:5 + with_ids])
-            yield pd.DataFrame(rows, columns=names)
-
-    schema = PIECES + ", ids binary" * with_ids
-    names = [part.split()[0] for part in schema.split(", ")]
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+            for at in range(0, len(batch), TOGETHER):
+                group = batch.slice(at, TOGETHER)
+                rows = []
+                for doc_id, ids in zip(group["doc_id"].to_pylist(), words.encode(group["text"])):
+                    ids += end
+                    for k, start in enumerate(range(0, len(ids), step)):
+                        piece = ids[start:start + step]
+                        rows.append((doc_id, k, start // 4, len(piece) // 4, zlib.crc32(piece), piece))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.binary()] * with_ids
+    return docs.select("doc_id", "text").mapInArrow(cut, PIECES + ", ids binary" * with_ids)
 
 
 class Plan:

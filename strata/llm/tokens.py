@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from itertools import pairwise, repeat
 from struct import pack
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Distinct words in each of a Python worker's two word tables; the older one goes when the newer is full.
-CACHED_WORDS = 250_000
+#: Distinct words from which a Python worker starts a new word table; it keeps one older table.
+CACHED_WORDS = 100_000
 #: Longer words, in bytes, are encoded each time.
 CACHED_LENGTH = 64
 SPECIAL = "<|"
@@ -37,6 +42,8 @@ class Words(dict):
         return ids
 
     def _encode(self, word: bytes) -> bytes:
+        if not word:
+            return b""
         if word.isalpha():  # of ASCII letters only
             ids = [token.id for token in self.merges.tokenize(word.lower().decode())]
             return pack(f"<{len(ids)}I", *ids)
@@ -58,12 +65,24 @@ class WordEncoder:
     def __init__(self, path: str):
         self.words = Words(Tokenizer.from_file(path), {})
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids, as bytes of little-endian unsigned 32-bit numbers."""
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Each text's ids, as bytes of little-endian unsigned 32-bit numbers; a null text has none.
+
+        Arrow splits the texts at ASCII white space and finds their distinct words; only these are
+        looked up in Python.
+        """
         if len(self.words) > CACHED_WORDS:
             self.words.older = {}
             self.words = Words(self.words.tokenizer, self.words)
-        return b"".join(map(self.words.__getitem__, text.encode().split()))  # of bytes: at ASCII white space only
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        coded = words.flatten().dictionary_encode()
+        known = pa.array([self.words[word.encode()] for word in coded.dictionary.to_pylist()], pa.large_binary())
+        ids = known.take(coded.indices)
+        if not len(ids):
+            return repeat(b"", len(texts))
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[words.offsets.to_numpy()]
+        joined = memoryview(ids.buffers()[2] or b"")
+        return (bytes(joined[start:end]) for start, end in pairwise(ends))
 
 
 _encoders: dict[str, WordEncoder] = {}

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from strata.llm.packing import Plan, default_vocabulary, pack_documents, packed_documents_job, sequences
@@ -80,10 +81,10 @@ def test_word_encoder_equals_the_tokenizer():
              "word " * 500, "ñandú café 日本語 🙂",
              "Ÿſß'S «été» x'''ll THE,, " + "ab" * 200]
     words, whole = WordEncoder(path), Tokenizer.from_file(path)
+    expected = [whole.encode(text, add_special_tokens=False).ids for text in texts]
     for _ in range(2):
-        for text in texts:
-            expected = whole.encode(text, add_special_tokens=False).ids
-            assert np.frombuffer(words.encode(text), "<u4").tolist() == expected
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(pa.array(texts))] == expected
+    assert list(words.encode(pa.array([None, ""], pa.string()))) == [b"", b""]
 
 
 def test_sequences_hold_every_document_once(spark):
