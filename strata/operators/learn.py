@@ -24,21 +24,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.sampling import unit_hash
+from strata.session import stored
 
 FIT_THREADS = 8
 SEED = 42
 
 
 def sized(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """Cache a training frame spread over partitions sized by its row count.
+    """Cache a training frame spread over partitions of a bounded number of rows.
 
     Iterative learners run several jobs per iteration, each with one task per
     partition; a small training set on one partition avoids paying that per-task cost
-    hundreds of times, while a large one still spreads across the cluster.
+    hundreds of times, while a large one still spreads across the cluster. The frame is
+    stored first, so counting its rows does not compute them twice.
     """
-    n = df.count()
-    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism * 4, -(-n // rows_per_partition)))
-    return df.repartition(parts).cache()
+    rows = stored(df, "training-rows")
+    return rows.repartition(max(1, -(-rows.count() // rows_per_partition))).cache()
 
 
 def with_folds(df: DataFrame, key: str, k: int, seed: int, name: str = "fold") -> DataFrame:

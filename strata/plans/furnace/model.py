@@ -109,6 +109,35 @@ def furnace_temperature_model_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(out, "model string, mae_cv double, mae_test double")
 
 
+def furnace_cv_stability_job(spark: SparkSession, base: str, folds: int = 10, repeats: int = 3,
+                             seed: int = SEED) -> DataFrame:
+    """Mean and spread of every model's error over repeated cross-validation.
+
+    All models share the folds. Within a repeat every training batch is predicted once, by a
+    model that did not see it, so the spread shows whether one model's lead exceeds the noise.
+    """
+    rows = model_rows(spark, base, seed)
+    train = rows.where(F.col("split") == "train")
+    repeated = [learn.with_folds(train, "key", folds, seed + 1 + r) for r in range(repeats)]
+    stages = learn.numeric_stages(FEATURES)
+
+    def error(name: str, data: DataFrame, fold: int) -> float | None:
+        seen, unseen = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
+        if name == "baseline":
+            scored = unseen.withColumn("prediction", F.lit(seen.agg(F.avg(TARGET)).first()[0]))
+        else:
+            scored = learn.fit(stages, learn.regressor(name, TARGET, **CANDIDATES[name]), seen).transform(unseen)
+        return learn.regression_metrics(scored, TARGET)["mae"]
+
+    out = []
+    for name in (*CANDIDATES, "baseline"):
+        maes = learn.run_parallel([lambda d=data, k=k: error(name, d, k) for data in repeated for k in range(folds)])
+        maes = [m for m in maes if m is not None]
+        out.append((name, len(maes), float(np.mean(maes)), float(np.std(maes, ddof=1))))
+    rows.unpersist()
+    return spark.createDataFrame(out, "model string, folds long, mae_mean double, mae_std double")
+
+
 def sample_trials(trials: int, seed: int) -> list[dict]:
     """Seeded draws: depth and tree count uniform integers, learning rate log-uniform."""
     rng = np.random.default_rng(seed)

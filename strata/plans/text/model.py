@@ -2,7 +2,8 @@
 
 Labelled documents are split 75/25, keeping each class's share, by a seeded hash of
 ``doc_id``. Six variants are compared: term counts or tf-idf, each as is, with toxic
-rows repeated, or with other rows down-sampled. The vocabulary, idf and rebalancing
+rows repeated, or with other rows down-sampled. Terms are hashed to features, so every
+term counts, however rare, and no vocabulary is gathered. Term weights, idf and rebalancing
 are learned from the training rows of each fold only (they are stages of the fitted
 pipeline), and the variant with the best cross-validated F1 of the toxic class wins.
 Toxic rows are a minority, so each variant's probability cut is tuned on its
@@ -14,7 +15,7 @@ texts are processed inside the JVM.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +30,6 @@ from strata.session import checkpoint_dir, source_tag, table_path
 LABEL = "toxic"
 TRAIN_SHARE = 0.75
 FOLDS = 3
-VOCABULARY = 1 << 18
-MIN_DOC_FREQ = 2
 FEATURES = ("counts", "tfidf")
 # Probability cuts tried on the out-of-fold training scores.
 THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 11)]
@@ -59,9 +58,7 @@ def rebalance(rows: DataFrame, how: str, seed: int) -> DataFrame:
 
 
 def stages(features: str) -> list:
-    cv = CountVectorizer(inputCol="tokens", outputCol="tf" if features == "tfidf" else "features",
-                         vocabSize=VOCABULARY, minDF=MIN_DOC_FREQ)
-    out = [cv]
+    out = [HashingTF(inputCol="tokens", outputCol="tf" if features == "tfidf" else "features")]
     if features == "tfidf":
         out.append(IDF(inputCol="tf", outputCol="features"))
     return out

@@ -3,7 +3,8 @@
 The sheets come from a spreadsheet tool: a title and notes above the header, names
 and values padded with spaces. Each is read against its declared schema (see
 :func:`strata.sources.delimited.read_sheet_export`), the typed rows are written as
-Parquet, and the job reports per sheet how many rows were loaded and dropped.
+Parquet, rejected lines with their reasons beside them, and the job reports per sheet how
+many there are of each.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ def sheet_schema(name: str) -> T.StructType:
 def load_holder_sheets(spark: SparkSession, paths: dict[str, str], out_prefix: str) -> DataFrame:
     report = []
     for name in ("account_holders", "transfers"):
-        rows, counts = read_sheet_export(spark, paths[name], sheet_schema(name))
+        rows, rejected, counts = read_sheet_export(spark, paths[name], sheet_schema(name))
         sinks.write_table(rows, table_path(spark, f"{out_prefix}/{name}"))
-        report.append((name, counts["header_rows"], counts["rows"], counts["dropped"]))
-    return spark.createDataFrame(report, "table_name string, header_rows long, rows_loaded long, rows_dropped long")
+        sinks.write_table(rejected, table_path(spark, f"{out_prefix}/{name}_rejected"))
+        report.append((name, *(counts[k] for k in ("header_rows", "rows", "rejected", "blank"))))
+    return spark.createDataFrame(report, "table_name string, header_rows long, rows_loaded long, "
+                                         "rows_rejected long, blank_lines long")

@@ -9,8 +9,7 @@ that does not parse into an error as well.
 Spreadsheet exports often carry title lines above the header and pad names and
 values with spaces. :func:`read_sheet_export` reads every cell as text, finds the
 header row by its trimmed names, and keeps the rows whose cells parse as the
-declared types; rows above the header (titles, notes) and blank rows fall away, and
-their count is reported.
+declared types. All other filled lines are returned with the reason.
 """
 
 from __future__ import annotations
@@ -42,32 +41,35 @@ class HeaderNotFound(ValueError):
     """Raised when no row of a sheet export carries the expected column names."""
 
 
-def read_sheet_export(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> tuple[DataFrame, dict]:
+def read_sheet_export(spark: SparkSession, path: str, schema: T.StructType,
+                      sep: str = ",") -> tuple[DataFrame, DataFrame, dict]:
     """Typed rows of a sheet export whose header may sit below title lines.
 
-    Returns the typed rows and a small report: header rows found, rows kept, rows
-    dropped (titles, notes, blanks, or cells that do not parse).
+    Returns the typed rows, the rejected lines as ``(cells, reason)``, and a small report
+    with the number of header rows, rows, rejected and blank lines. A line is rejected if a
+    filled cell does not parse or a required one is empty; titles and notes end up there too.
     """
     names = [f.name for f in schema.fields]
     raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
     raw = (spark.read.schema(raw_schema).option("header", False).option("mode", "PERMISSIVE")
            .option("sep", sep).option("quote", '"').option("escape", '"').csv(path))
-    cells = [F.trim(F.col(f"_c{i}")) for i in range(len(names))]
-    is_header = F.lit(True)
-    for c, n in zip(cells, names):
-        is_header = is_header & (F.lower(F.coalesce(c, F.lit(""))) == F.lit(n.lower()))
-    typed = raw.select(is_header.alias("_header"), *[
-        F.when(c == "", None).otherwise(c).try_cast(f.dataType).alias(f.name)
-        if not isinstance(f.dataType, T.StringType) else F.when(c == "", None).otherwise(c).alias(f.name)
-        for c, f in zip(cells, schema.fields)])
-    required = [f.name for f in schema.fields if not f.nullable]
-    ok = ~F.col("_header")
-    for n in required:
-        ok = ok & F.col(n).isNotNull()
-    counts = typed.agg(F.count_if(F.col("_header")).alias("headers"), F.count_if(ok).alias("kept"),
-                       F.count(F.lit(1)).alias("lines")).first()
-    if not counts["headers"]:
+    cells = [F.nullif(F.trim(F.col(f"_c{i}")), F.lit("")) for i in range(len(names))]
+    faults = []
+    for cell, f in zip(cells, schema.fields):
+        unread = cell.isNotNull() & cell.try_cast(f.dataType).isNull()
+        faults.append(F.when(unread, F.concat(F.lit(f"{f.name} is no {f.dataType.simpleString()}: "), cell)))
+        if not f.nullable:
+            faults.append(F.when(cell.isNull(), F.lit(f"{f.name} is missing")))
+    header = F.transform(F.array(*cells), F.lower) == F.array(*[F.lit(n.lower()) for n in names])
+    kind = (F.when(F.coalesce(*cells).isNull(), "blank").when(header, "header")
+            .when(F.concat_ws("; ", *faults) != "", "rejected").otherwise("row"))
+    counts = {r["kind"]: r["count"] for r in raw.groupBy(kind.alias("kind")).count().collect()}
+    if "header" not in counts:
         raise HeaderNotFound(f"no row of {path} holds the columns {names}")
-    report = {"header_rows": counts["headers"], "rows": counts["kept"],
-              "dropped": counts["lines"] - counts["kept"] - counts["headers"]}
-    return typed.where(ok).drop("_header"), report
+    report = {"header_rows": counts["header"], "rows": counts.get("row", 0),
+              "rejected": counts.get("rejected", 0), "blank": counts.get("blank", 0)}
+    rows = raw.where(kind == "row").select(*[c.try_cast(f.dataType).alias(f.name)
+                                             for c, f in zip(cells, schema.fields)])
+    rejected = raw.where(kind == "rejected").select(F.array(*cells).alias("cells"),
+                                                    F.concat_ws("; ", *faults).alias("reason"))
+    return rows, rejected, report

@@ -14,7 +14,8 @@ the checkpoint makes a restarted query resume where it stopped.
   version of every bucket.
 * Alerts: after the bucket rows of a batch are stored, every closed bucket not yet
   judged is judged once against the stored history, and alerting verdicts go to
-  the outbox. A bucket is closed once the run clock is past its end.
+  the outbox. A bucket is closed once the clock is past its end; those that closed after
+  the last batch are judged when the stream has drained.
 * Cube: the dates a batch touches are recomputed in full from the landing folder and
   only their partitions are replaced.
 """
@@ -157,17 +158,29 @@ def stream_bucket_metrics_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def judge_new_buckets(spark: SparkSession, paths: StreamPaths, batch_id: int, now: datetime) -> None:
-    """Judge every closed bucket not judged by an earlier batch; store verdicts and alerts."""
+    """Judge every closed bucket not judged by another batch; store alerts and verdicts.
+
+    Verdicts are stored last: a bucket counts as judged only once its alerts are out.
+    """
     buckets = latest_buckets(_read_or_empty(spark, paths.buckets, BUCKET_LOG_SCHEMA))
-    judged = _read_or_empty(spark, paths.verdicts, VERDICT_SCHEMA).where(F.col("batch_id") < batch_id)
+    judged = _read_or_empty(spark, paths.verdicts, VERDICT_SCHEMA).where(F.col("batch_id") != batch_id)
     verdicts = iqr_verdicts(metric_series(buckets))
     end = F.col("ts") + F.expr(f"INTERVAL {BUCKET}")
     now_lit = F.lit(now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     fresh = (verdicts.where(end <= now_lit)
              .join(judged.select("metric", "ts"), ["metric", "ts"], "left_anti"))
     fresh = fresh.checkpoint()
-    _write_batch(fresh, paths.verdicts, batch_id)
     _write_batch(alert_messages(fresh), paths.outbox, batch_id)
+    _write_batch(fresh, paths.verdicts, batch_id)
+
+
+def judge_waiting_buckets(spark: SparkSession, paths: StreamPaths, now: datetime) -> None:
+    """Judge buckets that closed after the last batch, so that none waits for new events.
+
+    Such verdicts get batch numbers below zero, which no batch of the stream uses.
+    """
+    lowest = _read_or_empty(spark, paths.verdicts, VERDICT_SCHEMA).agg(F.min("batch_id")).first()[0]
+    judge_new_buckets(spark, paths, min(lowest or 0, 0) - 1, now)
 
 
 def stream_anomaly_alerts(spark: SparkSession, landing: str, max_files: int | None = None,
@@ -175,9 +188,13 @@ def stream_anomaly_alerts(spark: SparkSession, landing: str, max_files: int | No
     """Verdict rows, one per (metric, bucket) judged so far."""
     paths = StreamPaths(spark, "stream_anomaly_alerts", landing)
     checkpoint_dir(spark)
-    clock = now or datetime.now(timezone.utc).replace(tzinfo=None)
+
+    def clock() -> datetime:
+        return now or datetime.now(timezone.utc).replace(tzinfo=None)
+
     run_bucket_stream(spark, landing, paths, max_files,
-                      on_batch=lambda batch_id: judge_new_buckets(spark, paths, batch_id, clock))
+                      on_batch=lambda batch_id: judge_new_buckets(spark, paths, batch_id, clock()))
+    judge_waiting_buckets(spark, paths, clock())
     v = _read_or_empty(spark, paths.verdicts, VERDICT_SCHEMA)
     return v.select("metric", "ts", "value", "low", "up", "is_alert", "deviation")
 

@@ -8,6 +8,7 @@ import pytest
 from strata.plans.billing import masking
 from strata.plans.billing import model as billing_model
 from strata.plans.furnace import model as furnace_model
+from strata.plans.refining import model as gold_model
 from strata.plans.rides import model as ride_model
 from strata.plans.text import model as text_model
 from strata.plans.vectors import regression
@@ -24,6 +25,27 @@ def test_furnace_temperature_model_beats_mean(spark, sf001):
     assert got[best]["mae_test"] < got[("baseline",)]["mae_test"]
 
 
+def test_furnace_cv_stability_counts_every_fold(spark, sf001):
+    got = rows_by(furnace_model.furnace_cv_stability_job(spark, sf001, folds=3, repeats=2), "model")
+    assert {k: r["folds"] for k, r in got.items()} == {(m,): 6 for m in ("linear", "forest", "boosted", "baseline")}
+    assert min(got, key=lambda k: got[k]["mae_mean"]) != ("baseline",)
+    assert all(r["mae_std"] > 0 for r in got.values())
+
+
+def test_gold_recovery_model_beats_mean(spark, sf001):
+    got = rows_by(gold_model.gold_recovery_model_job(spark, sf001), "model", "target")
+    assert len(got) == 6
+    overall = {m: r["weighted_smape"] for (m, _), r in got.items()}
+    assert min(overall, key=overall.get) != "baseline"
+
+
+def test_recovery_and_smape_by_hand(spark):
+    df = spark.createDataFrame([(8.0, 20.0, 2.0)], "f double, c double, t double")
+    assert df.select(gold_model.recovery(df.f, df.c, df.t)).first()[0] == pytest.approx(100 * 20 * 6 / (8 * 18))
+    pairs = spark.createDataFrame([(100.0, 50.0), (0.0, 0.0)], "y double, p double")
+    assert pairs.agg(gold_model.smape(pairs.y, pairs.p)).first()[0] == pytest.approx(100 / 3)
+
+
 def test_furnace_halving_search_keeps_one(spark, sf001):
     rows = furnace_model.furnace_halving_search_job(spark, sf001).collect()
     rounds = sorted({r["round"] for r in rows})
@@ -89,6 +111,17 @@ def test_toxic_classifier_and_roc(spark, sf001):
     assert max(r["threshold"] for r in curve) == float("inf")
 
 
+def test_a_term_of_one_document_reaches_the_toxicity_model(spark):
+    # made-up comments; one word occurs once
+    rows = spark.createDataFrame([(1, ["awful", "rarest"], 1.0), (2, ["kind"], 0.0), (3, ["awful"], 1.0),
+                                  (4, ["kind"], 0.0)], "doc_id long, tokens array<string>, toxic double")
+    asked = spark.createDataFrame([(1, ["rarest"]), (2, [])], "doc_id long, tokens array<string>")
+    for features in text_model.FEATURES:
+        model = text_model.fit_variant(rows, features, "as_is")
+        score = {r["doc_id"]: r["score"] for r in text_model.predict(model, asked, 0.5).collect()}
+        assert score[1] > score[2]
+
+
 def test_embedding_regression_rows(spark, sf001):
     got = rows_by(regression.embedding_regression_job(spark, sf001), "split", "model")
     assert set(got) == {("train", "linear"), ("train", "baseline"), ("test", "linear"), ("test", "baseline")}

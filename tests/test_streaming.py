@@ -85,6 +85,17 @@ def test_alert_stream_restart_judges_each_bucket_once(spark, landing):
     assert keys.count() > 0
 
 
+def test_buckets_closed_during_silence_are_judged_without_new_rows(spark, landing):
+    folder, parts = landing
+    land(folder, parts, 0)
+    assert activity.stream_anomaly_alerts(spark, folder, now=datetime(2000, 1, 1)).count() == 0
+    later = activity.stream_anomaly_alerts(spark, folder, now=datetime(2030, 1, 1)).select("metric", "ts")
+    judged = later.count()
+    assert judged > 0
+    again = activity.stream_anomaly_alerts(spark, folder, now=datetime(2031, 1, 1)).select("metric", "ts")
+    assert again.count() == again.distinct().count() == judged
+
+
 def test_cube_stream_equals_batch_per_date_and_replay_is_stable(spark, sf001, landing):
     folder, parts = landing
     for i in range(3):
