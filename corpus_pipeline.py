@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, base)``. Its result is written as Parquet and read back as the
-next stage's documents. All but the last return the columns they were given.
+next stage's documents. All but the last return the columns they were given. The last gives the pieces
+of the sequences with their token ids; `packing.sequences` joins them.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def mixed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Tokenise the documents and pack them into training sequences."""
-    return packing.pack_documents(docs, packing.default_vocabulary())
+    return packing.pack_documents(docs, packing.default_vocabulary(), with_ids=True)
 
 
 STAGES = [

@@ -185,9 +185,17 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int = END_ID,
                    with_ids: bool = False) -> DataFrame:
-    """Tokenise documents and pack them: one row per piece, see `tokenised_pieces` and `pack`."""
+    """Tokenise documents and pack them: one row per piece, see `tokenised_pieces` and `pack`.
+
+    The ids stay behind while the pieces are ranked, and join them once at the end.
+    """
     checkpoint_dir(docs.sparkSession)
-    return pack(tokenised_pieces(docs, vocabulary, capacity, end_id, with_ids).checkpoint(), capacity)
+    pieces = tokenised_pieces(docs, vocabulary, capacity, end_id, with_ids).checkpoint()
+    if not with_ids:
+        return pack(pieces, capacity)
+    keyed = pieces.withColumn("row", F.monotonically_increasing_id())  # fixed, as the pieces are stored
+    packed = pack(keyed.drop("ids"), capacity).join(keyed.select("row", "ids"), "row")
+    return packed.select(*pieces.columns, "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

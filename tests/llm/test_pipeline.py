@@ -1,6 +1,10 @@
 """The corpus pipeline stage by stage, on made-up documents with odd rows."""
 
+import pyarrow as pa
+
 import corpus_pipeline
+from strata.llm import packing
+from strata.llm.tokens import encoder
 
 
 def test_every_stage_keeps_clean_documents(spark):
@@ -21,6 +25,13 @@ def test_every_stage_keeps_clean_documents(spark):
     masked = next(r for r in seen["secrets"] if r["doc_id"] == 103)
     assert masked["text"].startswith("[SECRET] der Baum") and masked["n_chars"] == len(masked["text"])
     assert {r["doc_id"] for r in seen["packing"]} == {r["doc_id"] for r in seen["mixing"]}
+    # the sequences hold the ids of every mixed text, repeated ones included
+    words = encoder(packing.default_vocabulary())
+    end = packing.END_ID.to_bytes(4, "little")
+    expected = sorted(bytes(ids) + end for ids in words.encode(pa.array([r["text"] for r in seen["mixing"]])))
+    assert sorted(bytes(r["ids"]) for r in seen["packing"]) == expected
+    joined = packing.sequences(docs).collect()
+    assert sum(len(r["ids"]) for r in joined) == sum(map(len, expected))
 
 
 def test_pipeline_over_tables_and_over_nothing(spark, sf0001):
