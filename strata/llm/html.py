@@ -18,7 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas svg math datalist".split())
+UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas svg datalist "
+                   "annotation annotation-xml mphantom".split())
+#: Elements that may stand in a head; any other start tag ends it, and so does text.
+IN_HEAD = frozenset("base link meta title style script noscript noframes template".split())
 #: Elements with an empty line around them, and elements that only start on a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset hr".split())
 LINES = frozenset("html body div section article aside nav header footer main address form li dt dd figcaption "
@@ -75,7 +78,13 @@ class PageText(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = [Element("", False, [])]
 
+    def _end_head(self) -> None:
+        while self.open[-1].tag == "head":
+            self._close(self.open[-1])
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         closing, boundary = IMPLIED.get(tag, ((), ()))
         for element in reversed(self.open[1:]) if closing else ():
             if element.tag in boundary:
@@ -118,6 +127,8 @@ class PageText(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if WHITE.sub("", data):
+            self._end_head()
         top = self.open[-1]
         if top.hidden or not data:
             return

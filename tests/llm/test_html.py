@@ -18,6 +18,17 @@ def test_hidden_parts_are_left_out():
     assert "".join(visible_text(page).split()) == "seentoo"
 
 
+def test_heads_end_by_implication():
+    assert visible_text("<html><head><title>T</title><p>Hello") == "Hello"
+    assert visible_text("<head><meta charset=utf-8><style>p{}</style>\n<title>T</title>\n Hello <b>you</b>") == "Hello you"
+    assert visible_text("<head><head><title>a <b>T</b></title><link href=x><noscript><p>no</noscript><div>seen</div>") == "seen"
+
+
+def test_formulas_are_visible_without_their_source():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation>\\x{1}</annotation></semantics></math>"
+    assert visible_text(f"<p>so {formula} holds") == "so x=1 holds"
+
+
 def test_lists_and_tables():
     assert visible_text("<ul><li>a<li>b<ol><li>x<li>y</ol><li>c</ul>") == "- a\n- b\n  1. x\n  2. y\n- c"
     table = "<table><tr><th>Name<th>N<tr><td>long name<td>1<tr><td>b<td>22</table>after"
