@@ -2,13 +2,15 @@
 
 Known formats are found by pattern. Beyond them, every long run of key characters is a candidate. A
 window slides over it, and the Shannon entropy inside the window is kept up to date from the counts
-of the two characters that enter and leave. A candidate with a window above its character class's
-limit is reported, unless it is on the allow-list.
+of the two characters that enter and leave. Windows above the limit of their own character class are
+reported, so a key is held to its own limit whatever name it is joined to. Samples such as an alphabet
+excuse themselves only: what stands before and after them is judged apart.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +28,16 @@ KINDS = (*(name for name, *_ in FORMATS), RANDOM)
 WINDOW = 20
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
-#: Character classes of candidates and the least entropy, in bits a character, that counts as random.
+#: Character classes of windows and the least entropy, in bits a character, that counts as random.
 CLASSES = ((r"^([0-9a-f]+|[0-9A-F]+)$", 3.0), (r"^[A-Z0-9]+$", 3.5), (r"", 3.8))
-#: Candidates that are harmless: letters or digits only, words joined by signs, UUIDs, the alphabet, samples.
+#: Samples and the alphabet, and the parts of a candidate between them.
+SAMPLE = r"(?i:abcdefghijklm(?:nopqrstuvwxyz)?|0123456789|example|placeholder)"
+PART = rf"{SAMPLE}|((?:(?!{SAMPLE})[A-Za-z0-9+/_-])++)"
+NUMBER = r"^[0-9]+$"
+#: Parts that are harmless: letters or digits only, words joined by signs, UUIDs.
 ALLOWED = (
-    r"^[A-Za-z]+$", r"^[0-9]+$", r"^[A-Za-z]*([+/_-]+([A-Za-z]+|[0-9]{1,4}))*[+/_-]*$",
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)abcdefghijklm|0123456789|example|placeholder",
+    r"^[A-Za-z]+$", NUMBER, r"^[A-Za-z]*([+/_-]+([A-Za-z]+|[0-9]{1,4}))*[+/_-]*$",
+    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
 )
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
@@ -66,14 +72,19 @@ def _weight(count: Column) -> Column:
 
 
 def random_part(candidate: Column, window: int = WINDOW) -> Column:
-    """First and last character, end exclusive, covered by windows above the entropy limit; null if none.
+    """First and last character, end exclusive, covered by windows above their entropy limits; null if none.
 
     The entropy of a window of w characters is log2(w) minus the sum of c log2(c) / w over its
     character counts c. One step changes two counts, and only their parts of the sum.
     """
-    limit = reduce(lambda rest, c: F.when(candidate.rlike(c[0]), c[1]).otherwise(rest), reversed(CLASSES[:-1]),
-                   F.lit(CLASSES[-1][1]))
-    most_weight = window * (F.log2(F.lit(float(window))) - limit)
+    def most_weight(limit: float) -> float:
+        return window * (log2(window) - limit) + 1e-9
+
+    def above_limit(state: Column) -> Column:
+        shown = F.substring(candidate, state["at"] - window + 1, F.lit(window))
+        most = reduce(lambda rest, c: F.when(shown.rlike(c[0]), most_weight(c[1])).otherwise(rest),
+                      reversed(CLASSES[:-1]), F.lit(most_weight(CLASSES[-1][1])))
+        return (state["weight"] <= most_weight(min(bits for _, bits in CLASSES))) & (state["weight"] <= most)
 
     def step(state: Column, at: Column) -> Column:
         enters = F.instr(F.lit(ALPHABET), F.substring(candidate, at, F.lit(1)))
@@ -88,7 +99,7 @@ def random_part(candidate: Column, window: int = WINDOW) -> Column:
                         state["last"].alias("last"), at.alias("at"))
 
     def noted(state: Column) -> Column:
-        hit = (state["at"] >= window) & (state["weight"] <= most_weight + 1e-9)
+        hit = (state["at"] >= window) & above_limit(state)
         return F.struct(state["counts"].alias("counts"), state["weight"].alias("weight"),
                         F.when(hit, F.coalesce(state["first"], state["at"] - window)).otherwise(state["first"]).alias("first"),
                         F.when(hit, state["at"]).otherwise(state["last"]).alias("last"), state["at"].alias("at"))
@@ -113,9 +124,15 @@ def secret_spans(text: Column) -> Column:
     found = [of_kind(kind, _located(text, pattern, group, least))
              for kind, (_, pattern, group, least) in enumerate(FORMATS)]
     allowed = lambda found: reduce(lambda a, b: a | b, (found.rlike(p) for p in ALLOWED))
-    candidates = F.filter(_located(text, CANDIDATE, 0, WINDOW), lambda s: ~allowed(s["found"]))
-    judged = F.transform(candidates, lambda s: F.struct(s["start"].alias("start"), random_part(s["found"]).alias("part")))
-    found.append(F.transform(F.filter(judged, lambda s: s["part"].isNotNull()), lambda s: F.struct(
+    parts = F.flatten(F.transform(_located(text, CANDIDATE, 0, WINDOW), lambda c: F.transform(
+        _located(c["found"], PART, 1, WINDOW),
+        lambda p: F.struct((c["start"] + p["start"]).alias("start"), p["found"].alias("found")))))
+    judged = F.transform(F.filter(parts, lambda s: ~allowed(s["found"])), lambda s: F.struct(
+        s["start"].alias("start"), s["found"].alias("found"), random_part(s["found"]).alias("part")))
+    # a long number joined to a name is no more random than one that stands alone
+    secret = F.filter(judged, lambda s: s["part"].isNotNull() & ~F.substring(
+        s["found"], s["part"]["first"] + 1, s["part"]["last"] - s["part"]["first"]).rlike(NUMBER))
+    found.append(F.transform(secret, lambda s: F.struct(
         (s["start"] + s["part"]["first"]).alias("start"), F.lit(len(FORMATS)).alias("kind"),
         (s["start"] + s["part"]["last"]).alias("end"))))
     return F.array_sort(F.concat(*[f.cast(SPAN) for f in found]))
