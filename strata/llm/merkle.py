@@ -1,18 +1,21 @@
 """Document fingerprints as Merkle trees over sections, paragraphs and sentences.
 
-A section ends at a blank line, a paragraph at a line end. The parts of a level put together give the
-text, and each digest covers the digests below it. Equal roots therefore mean equal texts. Where
-two roots differ, the branches that differ lead to the edit.
+A section ends at a blank line, a paragraph at a line end. Long sentences are cut further, at places that
+follow from the characters before them, so equal passages give equal leaves in any script. The parts
+of a level put together give the text, and each digest covers the digests below it. Equal roots
+therefore mean equal texts. Where two roots differ, the branches that differ lead to the edit.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b, sha256
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +28,10 @@ SECTION = re.compile(r"(?<=\n)(?=[^\n])(?<=\n\n)")
 PARAGRAPH = re.compile(r"(?<=\n)(?=[^\n])")
 SENTENCE = re.compile(r"(?<=[.!?] )")
 ROOT_BYTES, BRANCH_BYTES = 16, 8
+#: Characters of a leaf cut from a longer sentence; only a sentence's last leaf may be shorter.
+LEAST, MOST = 24, 64
+#: Odd multipliers that hash four characters in a row; one hash in 16 allows a cut.
+MIXERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F)
 
 
 @dataclass(slots=True)
@@ -36,16 +43,48 @@ class Branch:
     parts: list[Branch]
 
 
-def _grown(text: str, levels: tuple[re.Pattern, ...], size: int = BRANCH_BYTES) -> Branch:
+def _places(text: str) -> list[int]:
+    """Where a leaf may end: after four characters whose hash is in the lowest sixteenth."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    if len(codes) <= LEAST:
+        return []
+    size = len(codes) - len(MIXERS) + 1
+    mixed = sum(codes[k:k + size] * np.uint32(m) for k, m in enumerate(MIXERS))
+    return (np.flatnonzero(mixed < 1 << 28) + len(MIXERS)).tolist()
+
+
+def _leaf_splitter(text: str) -> Callable[[str], Iterator[str]]:
+    """Splits the text's paragraphs into leaves; they must be given in order."""
+    places, at = _places(text), 0
+
+    def split(paragraph: str) -> Iterator[str]:
+        nonlocal at
+        for sentence in SENTENCE.split(paragraph):
+            end = at + len(sentence)
+            while end - at > LEAST:
+                k = bisect_left(places, at + LEAST)
+                cut = min(places[k], at + MOST) if k < len(places) else at + MOST
+                if cut >= end:
+                    break
+                yield text[at:cut]
+                at = cut
+            yield text[at:end]
+            at = end
+
+    return split
+
+
+def _grown(text: str, levels: tuple[Callable[[str], Iterable[str]], ...], size: int = BRANCH_BYTES) -> Branch:
     if not levels:
         return Branch(blake2b(text.encode(), digest_size=size).digest(), len(text), [])
-    parts = [_grown(part, levels[1:]) for part in levels[0].split(text)]
+    parts = [_grown(part, levels[1:]) for part in levels[0](text)]
     return Branch(blake2b(b"".join(p.digest for p in parts), digest_size=size).digest(), len(text), parts)
 
 
 def tree(text: str | None) -> Branch:
     """The text's Merkle tree; null counts as empty."""
-    return _grown(text or "", (SECTION, PARAGRAPH, SENTENCE), ROOT_BYTES)
+    text = text or ""
+    return _grown(text, (SECTION.split, PARAGRAPH.split, _leaf_splitter(text)), ROOT_BYTES)
 
 
 def _leaves(branch: Branch) -> Iterator[Branch]:
@@ -55,7 +94,7 @@ def _leaves(branch: Branch) -> Iterator[Branch]:
 
 
 def likeness(one: Branch, two: Branch) -> float:
-    """Share of the longer text that lies in sentences both trees have, from 0 to 1."""
+    """Share of the longer text that lies in leaves both trees have, from 0 to 1."""
     if one.digest == two.digest:
         return 1.0
     a, b = (Counter(leaf.digest for leaf in _leaves(t)) for t in (one, two))
@@ -63,28 +102,31 @@ def likeness(one: Branch, two: Branch) -> float:
     return sum(lengths[d] * min(n, b[d]) for d, n in a.items() if d in b) / max(one.length, two.length)
 
 
+def _equal_length(one: Branch, two: Branch, step: int) -> int:
+    """Length of the equal leaves at the start (``step`` 1) or at the end (-1) of both trees.
+
+    Equal branches are skipped whole. The search goes on inside the first two that differ.
+    """
+    length = 0
+    while True:
+        for mine, other in zip(one.parts[::step], two.parts[::step]):
+            if mine.digest != other.digest:
+                break
+            length += mine.length
+        else:
+            return length
+        one, two = mine, other
+
+
 def edited_span(one: Branch, two: Branch) -> tuple[int, int] | None:
     """Where the first text differs from the second, in code points, end exclusive; null if nowhere.
 
-    Equal branches are skipped from both ends. If one branch is left on each side, the search goes on
-    inside it.
+    The span is empty where the second text only has more.
     """
     if one.digest == two.digest:
         return None
-    start, end = 0, one.length
-    while True:
-        mine, other = one.parts, two.parts
-        first = 0
-        while first < min(len(mine), len(other)) and mine[first].digest == other[first].digest:
-            start += mine[first].length
-            first += 1
-        last = 0
-        while last < min(len(mine), len(other)) - first and mine[-1 - last].digest == other[-1 - last].digest:
-            last += 1
-            end -= mine[-last].length
-        if len(mine) - first - last != 1 or len(other) - first - last != 1 or not mine[first].parts:
-            return start, end
-        one, two = mine[first], other[first]
+    start = _equal_length(one, two, 1)
+    return start, one.length - min(_equal_length(one, two, -1), min(one.length, two.length) - start)
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:

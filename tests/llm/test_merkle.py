@@ -22,6 +22,21 @@ def test_edits_are_located():
     assert likeness(tree("a. b."), tree("c. d.")) == 0 and likeness(tree(""), tree("")) == 1
 
 
+def test_equal_halves_are_found_without_sentence_ends():
+    rng = random.Random(14)
+    for letters in ("abcdefgh    ", "天地玄黄宇宙洪荒。", "0123456789,", "a"):
+        for size in (200, 1000, 20_000):
+            one, two = ("".join(rng.choice(letters) for _ in range(size)) for _ in range(2))
+            half = size // 2
+            own, edited = tree(one), tree(one[:half] + "#" + two[half + 1:])
+            assert likeness(own, edited) >= (half - 64) / size
+            start, end = edited_span(own, edited)
+            assert half - 64 <= start <= half < end <= size
+    text = "".join(rng.choice("abcdefgh ") for _ in range(5000))
+    assert likeness(tree(text), tree("shifted " + text)) > 0.9
+    assert edited_span(tree("x. x. "), tree("x. x. x. ")) == (6, 6)
+
+
 def test_every_document_meets_the_next(spark):
     rng = random.Random(12)
     texts = {i * 3: " ".join(rng.choice(["é.", "tree", "stone!", "\n", "\n\n"]) for _ in range(rng.randint(0, 80)))
