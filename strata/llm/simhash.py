@@ -8,11 +8,11 @@ that pass this lower bound are compared bit by bit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -54,14 +54,17 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
     return int.from_bytes(np.packbits(2 * counts > len(starts)).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row; the fingerprint is a signed 64-bit number."""
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``keys``, whole numbers or null, and ``fingerprint`` of every row, a signed 64-bit number."""
+    names = [*keys, "fingerprint"]
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = [fingerprint(text, shingle) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": np.array(marks, dtype=np.int64)})
+            marks = [fingerprint(text.as_py(), shingle) for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([*[batch[key] for key in keys], pa.array(marks, pa.int64())], names)
 
-    return docs.select("doc_id", "text").mapInPandas(hashed, "doc_id long, fingerprint long")
+    return docs.select(*[F.col(key).cast("long") for key in keys], "text").mapInArrow(
+        hashed, ", ".join(f"{name} long" for name in names))
 
 
 def _signed(bits: int) -> Column:
@@ -121,24 +124,29 @@ def near_fingerprints(marks: DataFrame, most_bits: int = MOST_BITS) -> DataFrame
         one.alias("a"), two.alias("b"))
 
 
+def _grouped(distinct: DataFrame, most_bits: int) -> DataFrame:
+    """Add ``group``, the smallest fingerprint that can be reached, to stored distinct fingerprints."""
+    groups = components(near_fingerprints(distinct.select("fingerprint"), most_bits))
+    return distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        *distinct.columns, F.coalesce("component_id", "fingerprint").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MOST_BITS) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` of every document.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over documents whose
-    fingerprints differ in ``most_bits`` bits or fewer, the document itself included. The
+    fingerprints differ in ``most_bits`` bits or fewer, the document itself included. It is null
+    where all of these have a null id. Different texts with the same id stay apart. The
     fingerprint is given as 16 hexadecimal digits. Documents without words share fingerprint 0.
     Equal fingerprints are compared once, however many documents have them. Repeated rows come
     out repeatedly; an empty table gives an empty table.
     """
     checkpoint_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle).checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
-    pairs = near_fingerprints(distinct.select("fingerprint"), most_bits)
-    named = (pairs.join(distinct.select(F.col("fingerprint").alias("a"), F.col("node").alias("one")), "a")
-             .join(distinct.select(F.col("fingerprint").alias("b"), F.col("node").alias("two")), "b"))
-    groups = components(named.select("one", "two"))
-    labels = distinct.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component_id", "node").alias("component_id"))
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
+    grouped = _grouped(distinct, most_bits).checkpoint()
+    named = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
+    labels = grouped.join(named, "group").select("fingerprint", "component_id")
     return marked.join(labels, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -146,11 +154,20 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MO
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MOST_BITS) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest ``doc_id``.
 
-    Rows that repeat its ``doc_id`` go too, so every id stays at most once.
+    Null ids come last, and a hash of the text decides between equal ids. Every group thus keeps
+    one row, also where ids are missing or different texts share one.
     """
-    groups = near_duplicates(docs, shingle, most_bits)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    checkpoint_dir(docs.sparkSession)
+    text_hash = F.xxhash64("text")
+    keyed = docs.select("doc_id", "text", text_hash.alias("text_hash"))
+    marked = fingerprints(keyed, shingle, ["doc_id", "text_hash"]).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    grouped = _grouped(marked.groupBy("fingerprint").agg(first).checkpoint(), most_bits)
+    kept = grouped.groupBy("group").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", text_hash.alias("text_hash"))
+    return (rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash")),
+                      "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("doc.*"))
 
 
 def near_duplicate_documents_job(spark: SparkSession, base: str) -> DataFrame:

@@ -76,6 +76,19 @@ def test_documents_match_brute_force(spark):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(set(label.values()))
 
 
+def test_missing_and_reused_ids(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(40)) for name in "abcde"]
+    big = (1 << 60) + 1
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (big, texts[2]), (big, texts[3]), (big, texts[3]),
+            (None, texts[4]), (9, texts[4]), (8, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=lambda r: r[1]) == [
+        (None, texts[0]), (None, texts[1]), (big, texts[2]), (big, texts[3]), (8, texts[4])]
+    got = near_duplicates(docs).collect()
+    assert len(got) == len(rows) and len({r["fingerprint"] for r in got}) == 5
+    assert sorted((r["component_id"] or 0) for r in got) == [0, 0, 0, 8, 8, 8, big, big, big]
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
