@@ -16,11 +16,11 @@ from strata.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents in no known language: null texts and texts without letters.
+    """Drop documents that are in no language: null texts and texts without letters, and no others.
 
-    The network learns from the documents' own labels. A document in a known language stays, whatever its
-    label says. Without any label no language is known, and nothing can be rejected for it but
-    texts without letters.
+    The network learns from the documents' own labels and gives every text with letters its likeliest
+    language, so texts in languages it never learned stay too. Only a label for unknown languages
+    among the documents' own makes it reject more.
     """
     network = language.train(docs)
     judged = language.identify(docs.select(F.struct("*").alias("doc"), F.col("text")), network)
