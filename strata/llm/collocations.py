@@ -1,10 +1,10 @@
 """Phrases whose words occur together far more often than chance would have it.
 
-Phrases are counted with a suffix tree over words that is never held in one place. A first pass counts words
-and word pairs in a table of fixed size, which shows where no frequent phrase can start or go on. A second
-pass cuts the word sequence that starts at each position there, or at the longest phrase asked for. The cut
-sequences are sorted by their first word, so that each task builds the subtrees of a few first words at a
-time, as many as fit its memory budget. A phrase's count is the total of the leaves below its node.
+Phrases are counted with a suffix tree over words that is never held in one place. First passes count phrases in
+tables of hashed counters, longer ones only where all their parts are frequent. This shows how far the word
+sequence that starts at each position can matter, and it is cut there. The cut sequences are sorted by their
+first word, so that each task builds the subtrees of a few first words at a time, as many as fit its memory
+budget. A phrase's count is the total of the leaves below its node.
 """
 
 from __future__ import annotations
@@ -28,11 +28,12 @@ LONGEST = 5
 BEST = 2000
 UNKNOWN = "und"
 #: Bytes of text whose words a task holds at a time; a longer text is held alone.
-TEXT_BYTES = 6_000_000
+TEXT_BYTES = 3_000_000
 #: Cut sequences whose subtrees a task builds at a time.
 BUDGET = 300_000
-#: Counters for words and word pairs (a power of two), and the parts in which the tables of all tasks are added up.
-SLOT_BITS, PARTS = 22, 64
+#: A table of counters has one for so many bytes of text, within these powers of two, and is added up in parts. In
+#: corpora too large for that, more sequences stay long; counts are exact all the same.
+BYTES_PER_SLOT, SLOT_BITS, PARTS = 64, (16, 26), 64
 #: Tables that one task adds up.
 FAN_IN = 64
 
@@ -73,11 +74,26 @@ class Words:
         self.langs, self.lang = named.dictionary, named.indices.to_numpy().astype(np.int64)[text]
         self.numbers = _hashes(self.known)[self.codes] + _hashes(self.langs)[self.lang] * MIX_NEXT
 
-    def slots(self) -> tuple[np.ndarray, np.ndarray]:
-        """Counters of every word, and of every word with the next in its piece."""
-        pairs = self.numbers[:-1] * MIX_NEXT + self.numbers[1:]
-        shift = np.uint64(64 - SLOT_BITS)
-        return (self.numbers * MIX >> shift).astype(np.int64), (pairs[self.follows[:-1]] * MIX >> shift).astype(np.int64)
+    def phrases(self, frequent: list[bytes], longest: int, bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """``(length, starts, slots)`` for each length: where phrases start, and their counters.
+
+        ``frequent`` has a bit for every counter of the first lengths. Phrases whose own bit or a part's is not set are left out.
+        """
+        hashes, alive = self.numbers, np.ones(len(self.codes), bool)
+        for length in range(1, longest + 1):
+            if length > 1:
+                hashes = hashes[:-1] * MIX_NEXT + self.numbers[length - 1:]
+                alive = alive[:-1] & alive[1:]
+            if length == 2:
+                alive &= self.follows[:-1]
+            starts = np.flatnonzero(alive)
+            slots = (hashes[starts] * MIX >> np.uint64(64 - bits)).astype(np.int64)
+            if length <= len(frequent):
+                flags = np.frombuffer(frequent[length - 1], np.uint8)
+                kept = (flags[slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool)
+                alive[starts] = kept
+                starts, slots = starts[kept], slots[kept]
+            yield length, starts, slots
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
@@ -110,61 +126,70 @@ def _phrases(known: pa.Array, codes: np.ndarray, start: np.ndarray, size: np.nda
     return pc.binary_join(words, pa.scalar(" ", known.type)).cast(pa.string())
 
 
-def _slot_totals(texts: DataFrame, least: int) -> tuple[bytes, DataFrame]:
-    """Which counters reach ``least``, one bit each, and the number of words of each language.
+def _frequent(texts: DataFrame, known: list[bytes], longest: int, least: int, bits: int) -> tuple[list[bytes], DataFrame]:
+    """Which counters reach ``least``, one bit each, for the lengths after ``known`` up to ``longest``; and each language's words.
 
-    Every task fills a table of its own. The tables are added up in parts, a bounded number of them in a
-    task, over as many rounds as that takes. Counts stop at ``least``, so they take few bytes.
+    Every task fills tables of its own. They are added up in parts, a bounded number of them in a task, over as
+    many rounds as that takes. Counts stop at ``least``, so they take few bytes.
     """
-    kind = np.min_scalar_type(least)
+    kind, size, fan_in = np.min_scalar_type(least), (1 << bits) // PARTS, FAN_IN
+    lengths = range(len(known) + 1, longest + 1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        counts, totals = np.zeros(1 << SLOT_BITS, np.int64), Counter()
+    def packed(counts: np.ndarray) -> bytes:
+        return pa.compress(counts.astype(kind).tobytes(), "zstd", asbytes=True)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, totals = {length: np.zeros(1 << bits, kind) for length in lengths}, Counter()
         for words in _texts(batches):
-            counts += np.bincount(np.concatenate(words.slots()), minlength=len(counts))
+            for length, _, slots in words.phrases(known, longest, bits):
+                if length in counts:
+                    met, times = np.unique(slots, return_counts=True)
+                    counts[length][met] = np.minimum(counts[length][met] + times, least)
             totals.update(dict(zip(words.langs.to_pylist(), np.bincount(words.lang, minlength=len(words.langs)).tolist())))
-        if totals:
-            parts = [p.tobytes() for p in np.minimum(counts, least).astype(kind).reshape(PARTS, -1)]
-            yield pa.RecordBatch.from_pydict({"part": range(PARTS), "counts": parts, "lang": [None] * PARTS,
-                                              "words": [None] * PARTS}, rows)
-            yield pa.RecordBatch.from_pydict({"part": [None] * len(totals), "counts": [None] * len(totals),
-                                              "lang": list(totals), "words": list(totals.values())}, rows)
+        for length, table in counts.items() if totals else ():
+            yield pa.RecordBatch.from_pylist([{"length": length, "part": i, "counts": packed(part)}
+                                              for i, part in enumerate(table.reshape(PARTS, -1))], rows)
+        yield pa.RecordBatch.from_pylist([{"lang": lang, "words": n} for lang, n in totals.items()], rows)
 
-    def added(tables: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros((1 << SLOT_BITS) // PARTS, np.int64)
+    def total(tables: pd.DataFrame) -> np.ndarray:
+        summed = np.zeros(size, np.int64)
         for table in tables["counts"]:
-            total += np.frombuffer(table, kind)
-        return pd.DataFrame({"part": tables["part"][:1], "task": tables["task"][:1] // FAN_IN,
-                             "counts": [np.minimum(total, least).astype(kind).tobytes()]})
+            summed += np.frombuffer(pa.decompress(table, size * kind.itemsize, "zstd"), kind)
+        return np.minimum(summed, least)
+
+    def added(tables: pd.DataFrame) -> pd.DataFrame:
+        return tables[:1].assign(task=tables["task"][:1] // fan_in, counts=[packed(total(tables))])
+
+    def flagged(tables: pd.DataFrame) -> pd.DataFrame:
+        return tables[:1].assign(counts=[np.packbits(total(tables) >= least).tobytes()])
 
-    rows = pa.schema([("part", pa.int32()), ("counts", pa.binary()), ("lang", pa.string()), ("words", pa.int64())])
-    counted = texts.mapInArrow(count, "part int, counts binary, lang string, words long").withColumn(
+    rows = pa.schema([("length", pa.int32()), ("part", pa.int32()), ("counts", pa.binary()), ("lang", pa.string()), ("words", pa.int64())])
+    counted = texts.mapInArrow(count, "length int, part int, counts binary, lang string, words long").withColumn(
         "task", F.spark_partition_id()).checkpoint()
-    tables, left = counted.where("part is not null").select("part", "task", "counts"), counted.rdd.getNumPartitions()
-    while left > 1:
-        tables = tables.groupBy("part", F.floor(F.col("task") / FAN_IN)).applyInPandas(added, tables.schema)
-        left = -(-left // FAN_IN)
-    frequent = np.zeros((PARTS, (1 << SLOT_BITS) // PARTS), bool)
-    for row in tables.collect():
-        frequent[row["part"]] = np.frombuffer(row["counts"], kind) >= least
-    return np.packbits(frequent).tobytes(), counted.where("lang is not null").groupBy("lang").agg(F.sum("words").alias("n"))
+    tables, left = counted.where("part is not null").select("length", "part", "task", "counts"), counted.rdd.getNumPartitions()
+    while left > fan_in:
+        tables = tables.groupBy("length", "part", F.floor(F.col("task") / fan_in)).applyInPandas(added, tables.schema)
+        left = -(-left // fan_in)
+    found = {(row["length"], row["part"]): row["counts"]
+             for row in tables.groupBy("length", "part").applyInPandas(flagged, tables.schema).collect()}
+    flags = [b"".join(found.get((length, part), bytes(size // 8)) for part in range(PARTS)) for length in lengths]
+    return flags, counted.where("lang is not null").groupBy("lang").agg(F.sum("words").alias("n"))
 
 
 def phrase_counts(texts: DataFrame, least: int = LEAST, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """``(lang, phrase, words, n)`` for every phrase of up to ``longest`` words found ``least`` times or more in a
     language, and ``(lang, n)`` with each language's number of words."""
-    frequent, totals = _slot_totals(texts, least)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max((size // BYTES_PER_SLOT).bit_length(), SLOT_BITS[0]), SLOT_BITS[1])
+    frequent, totals = _frequent(texts, [], min(2, longest), least, bits)
+    for length in sorted({min(3, longest), longest} - {1, 2}):
+        frequent += _frequent(texts, frequent, length, least, bits)[0]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flags = np.unpackbits(np.frombuffer(frequent, np.uint8)).astype(bool)
         for words in _texts(batches):
-            one, two = words.slots()
-            size, goes_on = flags[one].astype(np.int64), words.follows.copy()
-            goes_on[goes_on] = flags[two]
-            run = goes_on
-            for length in range(2, longest + 1):
-                size[run] = length
-                run = run & np.append(goes_on[length - 1:], np.zeros(length - 1, bool))[:len(run)]
+            size = np.zeros(len(words.codes), np.int64)
+            for length, starts, _ in words.phrases(frequent, longest, bits):
+                size[starts] = length
             start = np.flatnonzero(size)
             if not len(start):
                 continue
