@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.tokens import encoder
 from strata.operators.ordered import running_totals
-from strata.session import checkpoint_dir
+from strata.session import checkpoint_dir, stored
 from strata.sources.tables import read_table
 
 CAPACITY = 4096
@@ -187,14 +187,15 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, e
                    with_ids: bool = False) -> DataFrame:
     """Tokenise documents and pack them: one row per piece, see `tokenised_pieces` and `pack`.
 
-    The ids stay behind while the pieces are ranked, and join them once at the end.
+    The ids stay behind in a stored table while the pieces are ranked, and join them once at the end, by
+    hashing the places and not by sorting the ids.
     """
-    checkpoint_dir(docs.sparkSession)
-    pieces = tokenised_pieces(docs, vocabulary, capacity, end_id, with_ids).checkpoint()
     if not with_ids:
-        return pack(pieces, capacity)
-    keyed = pieces.withColumn("row", F.monotonically_increasing_id())  # fixed, as the pieces are stored
-    packed = pack(keyed.drop("ids"), capacity).join(keyed.select("row", "ids"), "row")
+        checkpoint_dir(docs.sparkSession)
+        return pack(tokenised_pieces(docs, vocabulary, capacity, end_id).checkpoint(), capacity)
+    pieces = tokenised_pieces(docs, vocabulary, capacity, end_id, with_ids)
+    keyed = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+    packed = pack(keyed.drop("ids"), capacity).hint("shuffle_hash").join(keyed.select("row", "ids"), "row")
     return packed.select(*pieces.columns, "sequence_id", "offset")
 
 

@@ -158,16 +158,14 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, most_bits: int
     one row, also where ids are missing or different texts share one.
     """
     checkpoint_dir(docs.sparkSession)
-    text_hash = F.xxhash64("text")
-    keyed = docs.select("doc_id", "text", text_hash.alias("text_hash"))
-    marked = fingerprints(keyed, shingle, ["doc_id", "text_hash"]).checkpoint()
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    # Two hashes name a row; neither is ever null, so that texts are dealt out once for the join and for repeated rows.
+    row = {"row_hash": F.xxhash64("doc_id", "text"), "text_hash": F.xxhash64("text", F.lit(1))}
+    marked = fingerprints(docs.select("doc_id", "text", *[c.alias(name) for name, c in row.items()]), shingle, ["doc_id", *row]).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "row_hash")).alias("first")
     grouped = _grouped(marked.groupBy("fingerprint").agg(first).checkpoint(), most_bits)
-    kept = grouped.groupBy("group").agg(F.min("first").alias("first")).select(
-        F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id", text_hash.alias("text_hash"))
-    return (rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash")),
-                      "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("doc.*"))
+    kept = grouped.groupBy("group").agg(F.min("first").alias("first")).select("first.row_hash", "first.text_hash")
+    rows = docs.select(F.struct("*").alias("doc"), *[c.alias(name) for name, c in row.items()])
+    return rows.join(kept, list(row), "left_semi").dropDuplicates(list(row)).select("doc.*")
 
 
 def near_duplicate_documents_job(spark: SparkSession, base: str) -> DataFrame:
