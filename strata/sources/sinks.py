@@ -14,7 +14,7 @@ OUTBOX_SCHEMA = T.StructType([
 ])
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def write_partitions(df: DataFrame, path: str, partition_col: str | list[str]) -> None:
     """Create the table if absent and replace only the partitions present in ``df``.
 
     Dynamic partition overwrite makes a rerun for the same day leave exactly one copy,

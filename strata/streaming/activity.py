@@ -9,28 +9,31 @@ the checkpoint makes a restarted query resume where it stopped.
   buckets. Exact repeats are dropped by one streaming dedupe, and one row per
   (bucket, product, user) is kept by another, so counts and exact distinct users are
   plain sums per bucket. The watermark trails the latest bucket by the promised
-  lateness (72 hours) plus a margin, which bounds all state. In update mode each
+  lateness (72 hours) plus a margin, which bounds all state. State holds a short digest
+  of each row and lies in RocksDB, on disk and outside the heap. In update mode each
   batch emits the buckets it changed; the bucket table is the latest emitted
   version of every bucket.
 * Alerts: after the bucket rows of a batch are stored, every closed bucket not yet
-  judged is judged once against the stored history, and alerting verdicts go to
+  judged is judged once against the few buckets before it, and alerting verdicts go to
   the outbox. A bucket is closed once the clock is past its end; those that closed after
   the last batch are judged when the stream has drained.
-* Cube: the dates a batch touches are recomputed in full from the landing folder and
-  only their partitions are replaced.
+* Cube: every batch files its rows by event date. The dates it touches are recomputed in
+  full from those files and only their partitions of the cube are replaced.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.columns import safe_ratio
-from strata.plans.product.alerts import alert_messages, iqr_verdicts, metric_series
+from strata.plans.product.alerts import BAND_N, alert_messages, iqr_verdicts, metric_series
 from strata.plans.product.cube import CUBE_SCHEMA, activity_cube_days
 from strata.sources import sinks
 from strata.sources.tables import SCHEMAS, read_stream
@@ -40,6 +43,14 @@ LATENESS = "72 hours"
 WATERMARK_DELAY = "73 hours"
 BUCKET = "15 minutes"
 
+#: Buckets before a bucket that its smoothed band looks back on.
+LOOK_BACK = BAND_N + 2
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 BUCKET_COLUMNS = ["ts", "hm", "feed_users", "views", "likes", "ctr", "messenger_users", "messages"]
 VERDICT_SCHEMA = T.StructType([
     T.StructField("metric", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
@@ -65,6 +76,12 @@ def unified_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return f.unionByName(m)
 
 
+def row_digest(columns: list[str]) -> list[Column]:
+    """128 bits that stand for a whole row; which values are null counts too."""
+    values = [*columns, *[F.col(c).isNull() for c in columns]]
+    return [F.xxhash64(*values).alias("digest"), F.xxhash64(F.lit(1), *values).alias("digest2")]
+
+
 def streaming_bucket_aggregate(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Per-bucket counts and exact distinct users, with bounded state.
 
@@ -72,13 +89,15 @@ def streaming_bucket_aggregate(events: DataFrame, delay: str = WATERMARK_DELAY)
     contributes the view, like and message counts; the other keeps one row per
     (bucket, product, user) and contributes the user counts. Both dedupes are keyed
     on the watermarked bucket, so their state expires, and the final aggregate is a
-    plain sum per bucket: no bucket ever holds a set of its users in state.
+    plain sum per bucket: no bucket ever holds a set of its users in state, and no
+    state entry holds an event row, only its digest.
     """
     e = (events.withColumn("bucket", F.window(F.col("time").cast("timestamp"), BUCKET).start)
          .withWatermark("bucket", delay))
     is_feed, is_msg = F.col("kind") == "feed", F.col("kind") == "msg"
     zero = F.lit(0).cast("long")
-    counts = e.dropDuplicates().select(
+    rows = e.select("bucket", "kind", "action", *row_digest(events.columns)).dropDuplicates(["bucket", "digest", "digest2"])
+    counts = rows.select(
         "bucket", zero.alias("feed_users"),
         (is_feed & (F.col("action") == "view")).cast("long").alias("views"),
         (is_feed & (F.col("action") == "like")).cast("long").alias("likes"),
@@ -125,6 +144,7 @@ class StreamPaths:
         self.buckets = table_path(spark, f"{name}_{tag}/buckets")
         self.verdicts = table_path(spark, f"{name}_{tag}/verdicts")
         self.outbox = table_path(spark, f"{name}_{tag}/outbox")
+        self.arrivals = table_path(spark, f"{name}_{tag}/arrivals")
         self.cube = table_path(spark, f"{name}_{tag}/cube")
 
 
@@ -133,6 +153,19 @@ def _events_stream(spark: SparkSession, landing: str, max_files: int | None) ->
                           read_stream(spark, landing, "message_actions", max_files))
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in here keep their state in RocksDB. One that restarts keeps the store it began with."""
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def run_bucket_stream(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int | None = None,
                       on_batch=None) -> None:
     """Process everything available in ``landing`` and stop (resumable from the checkpoint)."""
@@ -142,9 +175,10 @@ def run_bucket_stream(spark: SparkSession, landing: str, paths: StreamPaths, max
             on_batch(batch_id)
 
     agg = streaming_bucket_aggregate(_events_stream(spark, landing, max_files))
-    q = (agg.writeStream.outputMode("update").foreachBatch(handle)
-         .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    with state_on_disk(spark):
+        q = (agg.writeStream.outputMode("update").foreachBatch(handle)
+             .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+        q.awaitTermination()
 
 
 def stream_bucket_metrics(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
@@ -160,14 +194,20 @@ def stream_bucket_metrics_job(spark: SparkSession, base: str) -> DataFrame:
 def judge_new_buckets(spark: SparkSession, paths: StreamPaths, batch_id: int, now: datetime) -> None:
     """Judge every closed bucket not judged by another batch; store alerts and verdicts.
 
-    Verdicts are stored last: a bucket counts as judged only once its alerts are out.
+    Only buckets from the first waiting one on are judged, with the few before it that their
+    bands look back on. Verdicts are stored last: a bucket counts as judged only once its alerts are out.
     """
     buckets = latest_buckets(_read_or_empty(spark, paths.buckets, BUCKET_LOG_SCHEMA))
     judged = _read_or_empty(spark, paths.verdicts, VERDICT_SCHEMA).where(F.col("batch_id") != batch_id)
-    verdicts = iqr_verdicts(metric_series(buckets))
-    end = F.col("ts") + F.expr(f"INTERVAL {BUCKET}")
     now_lit = F.lit(now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    fresh = (verdicts.where(end <= now_lit)
+    closed = F.col("ts") + F.expr(f"INTERVAL {BUCKET}") <= now_lit
+    waiting = buckets.where(closed).join(judged, "ts", "left_anti").agg(F.min("ts")).first()[0]
+    if waiting is None:
+        return
+    before = buckets.where(F.col("ts") < F.lit(waiting)).orderBy(F.col("ts").desc()).select("ts").limit(LOOK_BACK).collect()
+    since = min((row["ts"] for row in before), default=waiting)
+    verdicts = iqr_verdicts(metric_series(buckets.where(F.col("ts") >= F.lit(since))))
+    fresh = (verdicts.where(closed & (F.col("ts") >= F.lit(waiting)))
              .join(judged.select("metric", "ts"), ["metric", "ts"], "left_anti"))
     fresh = fresh.checkpoint()
     _write_batch(alert_messages(fresh), paths.outbox, batch_id)
@@ -206,22 +246,23 @@ def stream_anomaly_alerts_job(spark: SparkSession, base: str) -> DataFrame:
 def stream_daily_cube(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """Keep the cube table current: each batch recomputes the dates it touches."""
     paths = StreamPaths(spark, "stream_daily_cube", landing)
-
-    def read_all(name):
-        return (spark.read.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
-                .option("recursiveFileLookup", "true").parquet(landing))
+    events = _events_stream(spark, landing, max_files)
+    filed = events.schema.add("event_date", "date").add("batch_id", "long")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.withColumn("event_date", F.to_date("time")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        sinks.write_partitions(dated.hint("rebalance", "event_date"), paths.arrivals, ["event_date", "batch_id"])
+        arrivals = _read_or_empty(spark, paths.arrivals, filed)
         # the set of dates in one batch is bounded by the calendar, so it is collected
-        days = sorted(r[0] for r in batch.select(F.to_date("time").alias("d")).distinct().collect())
+        days = sorted(r[0] for r in arrivals.where(F.col("batch_id") == batch_id).select("event_date").distinct().collect())
         if not days:
             return
-        cube = activity_cube_days(read_all("feed_actions"), read_all("message_actions"), days)
-        sinks.write_partitions(cube, paths.cube, "event_date")
+        touched = arrivals.where(F.col("event_date").isin(days))
+        feed, messages = (touched.where(F.col("kind") == kind).select(*SCHEMAS[name].names)
+                          for kind, name in (("feed", "feed_actions"), ("msg", "message_actions")))
+        sinks.write_partitions(activity_cube_days(feed, messages, days), paths.cube, "event_date")
 
-    touched = unified_events(read_stream(spark, landing, "feed_actions", max_files),
-                             read_stream(spark, landing, "message_actions", max_files)).select("time")
-    q = (touched.writeStream.foreachBatch(handle).option("checkpointLocation", paths.checkpoint)
+    q = (events.writeStream.foreachBatch(handle).option("checkpointLocation", paths.checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
     cube = _read_or_empty(spark, paths.cube, CUBE_SCHEMA)

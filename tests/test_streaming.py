@@ -64,6 +64,24 @@ def test_bucket_stream_incremental_with_restarts_equals_batch(spark, sf001, land
     same(rows(again), want)
 
 
+def test_state_holds_digests_and_not_event_rows(spark, landing):
+    folder, parts = landing
+    land(folder, parts, 0)
+    activity.stream_bucket_metrics(spark, folder)
+    checkpoint = activity.StreamPaths(spark, "stream_bucket_metrics", folder).checkpoint
+    operators = spark.read.format("state-metadata").load(checkpoint).where(F.col("operatorName") == "dedupe").collect()
+    keys = set()
+    for operator in operators:
+        state = spark.read.format("statestore").option("operatorId", operator["operatorId"]).load(checkpoint)
+        keys.add(tuple(sorted(state.schema["key"].dataType.names)))
+    assert keys == {("bucket", "digest", "digest2"), ("bucket", "kind", "user_id")}
+
+
+def test_digests_tell_nulls_apart(spark):
+    rows = spark.createDataFrame([(None, "a"), ("a", None), ("a", "a"), (None, None)], "x string, y string")
+    assert rows.select(*activity.row_digest(["x", "y"])).distinct().count() == 4
+
+
 def test_alert_stream_one_pass_equals_replay(spark, sf001, landing):
     folder, parts = landing
     for i in range(3):
