@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Canonical labels of the two mobile platforms in the event logs.
 CANONICAL_OS = ("Android", "iOS")
@@ -100,3 +101,29 @@ def day_start(d) -> Column:
 def safe_ratio(num: str | Column, den: str | Column) -> Column:
     """``num / den`` as double, null when ``den`` is 0 or null."""
     return F.try_divide(col_(num).cast("double"), col_(den).cast("double"))
+
+
+def is_missing(field: T.StructField) -> Column:
+    """Whether a column has no value: null, or NaN where it is a floating-point number."""
+    c = F.col(f"`{field.name}`")
+    return c.isNull() | F.isnan(c) if isinstance(field.dataType, (T.FloatType, T.DoubleType)) else c.isNull()
+
+
+def row_statistics(columns: Sequence[str]) -> dict[str, Column]:
+    """Count, sum, extremes and span over the numeric values that one row has in several columns.
+
+    Null and NaN are skipped. Without any value the sum is 0 and the extremes and the span are null.
+    """
+    given = F.filter(F.array(*[F.col(c).cast("double") for c in columns]), lambda x: x.isNotNull() & ~F.isnan(x))
+    lowest, highest = F.array_min(given), F.array_max(given)
+    return {"readings": F.size(given), "total": F.aggregate(given, F.lit(0.0), lambda total, x: total + x),
+            "lowest": lowest, "highest": highest, "span": highest - lowest}
+
+
+def grid_cell(c: str | Column, width: int, cells: int) -> Column:
+    """Lower end of the cell that holds a value: ``cells`` cells of ``width`` from 0 on, the last one closed above.
+
+    Null for a null or NaN value and for one outside the grid.
+    """
+    x = col_(c).cast("double")
+    return F.when((x >= 0) & (x <= width * cells), F.least(F.floor(x / width), F.lit(cells - 1)) * width).cast("int")

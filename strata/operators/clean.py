@@ -41,3 +41,20 @@ def keep_entities_with(df: DataFrame, key: str, min_rows: int) -> DataFrame:
 def drop_entities_where(df: DataFrame, key: str, bad: DataFrame) -> DataFrame:
     """Drop all rows of entities listed in ``bad`` (a frame with column ``key``)."""
     return df.join(bad.select(key).distinct(), key, "left_anti")
+
+
+def last_entries(lookup: DataFrame, key: str, value: str, order: str) -> DataFrame:
+    """One row per non-null key: its value on the row with the highest ``order`` among those that have a value."""
+    given = lookup.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+    return given.groupBy(key).agg(F.max_by(value, order).alias(value))
+
+
+def patched(df: DataFrame, lookup: DataFrame, key: str, column: str, before: str) -> DataFrame:
+    """Overwrite ``column`` by the lookup's value for the row's key, and keep the old value as ``before``.
+
+    The lookup has one row per key and the same column names. Rows whose key it lacks, or whose key is null, keep
+    their value and have a null in ``<column>_patch``, which otherwise holds the value that was put in.
+    """
+    patch = f"{column}_patch"
+    return (df.join(lookup.select(key, F.col(column).alias(patch)), key, "left").withColumn(before, F.col(column))
+            .withColumn(column, F.coalesce(patch, column)))

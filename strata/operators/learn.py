@@ -23,6 +23,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.ordered import running_totals
 from strata.operators.sampling import unit_hash
 from strata.session import stored
 
@@ -47,6 +48,16 @@ def with_folds(df: DataFrame, key: str, k: int, seed: int, name: str = "fold") -
     return df.withColumn(name, F.least(F.floor(unit_hash(seed + 7919, key) * k), F.lit(k - 1)).cast("int"))
 
 
+def with_stratified_folds(df: DataFrame, key: str, label: str, k: int, seed: int, name: str = "fold") -> DataFrame:
+    """Fold number 0..k-1, dealt out within each class, so that its fold sizes differ by one at most.
+
+    Rows are dealt in the order of a seeded hash of ``key``, which must be unique.
+    """
+    place = F.xxhash64(F.lit(seed + 7919), F.col(key))
+    ranked = running_totals(df, [label], [place, key], {"_rank": F.lit(1)})
+    return ranked.withColumn(name, ((F.col("_rank") - 1) % k).cast("int")).drop("_rank", "_rank_total")
+
+
 def numeric_stages(numeric: Sequence[str], categorical: Sequence[str] = (), out: str = "features") -> list:
     """Mean imputation of numeric inputs, index codes for categories, one vector column.
 
@@ -82,7 +93,13 @@ def regressor(kind: str, label: str, seed: int = SEED, **params):
     raise ValueError(f"unknown regressor {kind}")
 
 
-def classifier(kind: str, label: str, seed: int = SEED, **params):
+def classifier(kind: str, label: str, seed: int = SEED, weight: str | None = None, **params):
+    """A classifier; ``weight`` names a column that says how much each row counts in the fit."""
+    estimator = _classifier(kind, label, seed, **params)
+    return estimator.setWeightCol(weight) if weight else estimator
+
+
+def _classifier(kind: str, label: str, seed: int, **params):
     if kind == "tree":
         return DecisionTreeClassifier(labelCol=label, featuresCol="features", seed=seed,
                                       maxDepth=params.get("depth", 5))
@@ -117,8 +134,8 @@ def regression_metrics(scored: DataFrame, label: str, prediction: str = "predict
 
 def classification_metrics(scored: DataFrame, label: str, prediction: str = "prediction",
                            score: Column | None = None) -> dict:
-    """Rows, positives, accuracy and positive-class precision, recall and F1; ROC area when
-    a score column is given."""
+    """Rows, positives, accuracy and positive-class precision, recall and F1; the confusion matrix
+    (``tp``, ``fp``, ``fn``, ``tn``) and the share predicted positive; ROC area when a score column is given."""
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
     r = scored.agg(
         F.count(F.lit(1)).alias("n"), F.sum(y).alias("pos"),
@@ -131,7 +148,8 @@ def classification_metrics(scored: DataFrame, label: str, prediction: str = "pre
     recall = tp / (tp + fn) if tp + fn else 0.0
     f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
     out = {"rows": n, "positives": int(r["pos"] or 0), "accuracy": (r["hit"] / n) if n else None,
-           "precision": precision, "recall": recall, "f1": f1}
+           "precision": precision, "recall": recall, "f1": f1,
+           "tp": tp, "fp": fp, "fn": fn, "tn": n - tp - fp - fn, "predicted_share": (tp + fp) / n if n else None}
     if score is not None:
         ev = BinaryClassificationEvaluator(rawPredictionCol="_score", labelCol="_label",
                                            metricName="areaUnderROC", numBins=0)

@@ -63,3 +63,20 @@ def forward_filled(df: DataFrame, by: Sequence[str], order: Sequence[str], colum
     filled = ranged.select("*", *[F.last(c, True).over(within).alias(f"_own{name}") for c, name in last.items()])
     return filled.join(carried, ["_key", "_part"]).select(
         *[F.coalesce(f"_own{last[c]}", last[c]).alias(c) if c in last else F.col(c) for c in df.columns])
+
+
+def with_previous(df: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:
+    """Add every column's value on the row before, as ``previous_<name>``; null on the first row.
+
+    All rows form one series in ascending ``order``. It is cut into ranges, which are written once. One row per
+    range carries the last values into the next, so no task sees more than its range.
+    """
+    checkpoint_dir(df.sparkSession)
+    before = {c: f"previous_{c}" for c in columns}
+    ranged = df.repartitionByRange(order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    ends = ranged.groupBy("_part").agg(F.max_by(F.struct(*columns), order).alias("_last"))
+    carried = ends.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_carried"))
+    within = Window.partitionBy("_part").orderBy(order)
+    own = ranged.select("*", F.row_number().over(within).alias("_row"), *[F.lag(c).over(within).alias(n) for c, n in before.items()])
+    return own.join(carried, "_part").select(*df.columns, *[
+        F.when(F.col("_row") == 1, F.col(f"_carried.{c}")).otherwise(F.col(n)).alias(n) for c, n in before.items()])

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.aggregate import quantiles_from_counts
+from strata.functions.columns import is_missing, safe_ratio
+from strata.operators.aggregate import quantiles_from_counts, with_totals
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 PROFILE_QUANTILES = {"q25": 0.25, "q50": 0.50, "q75": 0.75}
@@ -50,3 +51,15 @@ def column_profile(df: DataFrame) -> DataFrame:
         "column_name", "data_type", "non_null", "nulls", F.col("distinct").cast("long").alias("distinct"),
         F.col("_top.txt").alias("top"), (-F.col("_top.neg")).cast("long").alias("top_count"),
         "mean", "std", "min", "q25", "q50", "q75", "max")
+
+
+def missing_patterns(df: DataFrame) -> DataFrame:
+    """How many rows lack exactly which columns: one row per set of columns that occurs.
+
+    ``missing`` names the columns in their own order, joined by commas. The rows are counted in one pass.
+    """
+    names = F.array_compact(F.array(*[F.when(is_missing(f), F.lit(f.name)) for f in df.schema]))
+    counted = df.groupBy(names.alias("names")).agg(F.count("*").alias("rows"))
+    return with_totals(counted, counted.agg(F.sum("rows").alias("all_rows"))).select(
+        F.concat_ws(",", "names").alias("missing"), F.size("names").alias("columns_missing"), "rows",
+        safe_ratio("rows", "all_rows").alias("share"))

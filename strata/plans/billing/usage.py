@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import safe_ratio
 from strata.operators.aggregate import equal_width_histogram, quantiles_from_counts, rate_by_segments, with_totals
+from strata.operators.ordered import with_previous
 from strata.operators.stats import dispersion, welch_t_test
 from strata.sources.tables import read_table
 
@@ -51,16 +52,8 @@ def monthly_usage_job(spark: SparkSession, base: str) -> DataFrame:
     return monthly_usage(*load_usage(spark, base))
 
 
-def with_revenue(usage: DataFrame, subscribers: DataFrame, plans: DataFrame) -> DataFrame:
-    """Usage rows with tariff, city and ``revenue``: fee plus overage on minutes, messages
-    and whole gigabytes.
-
-    The plan table has one row per tariff, so it is broadcast; subscribers join on
-    user_id (one row each).
-    """
-    subs = subscribers.select("user_id", "tariff", F.trim("city").alias("city"))
-    j = usage.join(subs, "user_id").join(plans, F.col("tariff") == F.col("plan_name"))
-
+def charges() -> dict[str, Column]:
+    """Parts of a month's bill for a usage row beside a plan's row: fee, and what exceeds the allowances."""
     def over(used, included):
         return F.greatest(F.lit(0), F.col(used) - F.col(included))
 
@@ -70,8 +63,20 @@ def with_revenue(usage: DataFrame, subscribers: DataFrame, plans: DataFrame) ->
         "messages_revenue": over("messages", "messages_included") * F.col("rub_per_message"),
         "internet_revenue": F.ceil(over("mb_used", "mb_per_month_included") / F.lit(1024.0)) * F.col("rub_per_gb"),
     }
-    j = j.withColumns({name: c.cast("long") for name, c in parts.items()})
-    return j.withColumn("revenue", sum((F.col(n) for n in parts), F.lit(0)).cast("long"))
+    return {name: c.cast("long") for name, c in parts.items()}
+
+
+def with_revenue(usage: DataFrame, subscribers: DataFrame, plans: DataFrame) -> DataFrame:
+    """Usage rows with tariff, city and ``revenue``: fee plus overage on minutes, messages
+    and whole gigabytes.
+
+    The plan table has one row per tariff, so it is broadcast; subscribers join on
+    user_id (one row each).
+    """
+    subs = subscribers.select("user_id", "tariff", F.trim("city").alias("city"))
+    j = usage.join(subs, "user_id").join(plans, F.col("tariff") == F.col("plan_name"))
+    j = j.withColumns(charges())
+    return j.withColumn("revenue", sum((F.col(n) for n in charges()), F.lit(0)).cast("long"))
 
 
 REVENUE_PARTS = ["fee_revenue", "minutes_revenue", "messages_revenue", "internet_revenue"]
@@ -218,3 +223,33 @@ def split_random_job(spark: SparkSession, base: str, seed: int = SPLIT_SEED) ->
 
     subs = read_table(spark, base, "subscribers").select("user_id")
     return split_by_hash(subs, "user_id", SPLIT_WEIGHTS, seed)
+
+
+def plan_switch_savings_job(spark: SparkSession, base: str) -> DataFrame:
+    """What each subscriber paid, and what the cheapest plan would have cost for the same usage.
+
+    A month of usage is priced on every plan; the plan table has one row per tariff. Costs are
+    summed per subscriber and plan before the plans are compared. The subscriber's own tariff wins a tie.
+    """
+    subscribers = read_table(spark, base, "subscribers").select("user_id", "tariff")
+    months = monthly_usage(*load_usage(spark, base)).join(subscribers, "user_id").crossJoin(read_table(spark, base, "plans"))
+    cost = F.sum(sum(charges().values(), F.lit(0))).cast("long")
+    per_plan = months.groupBy("user_id", "tariff", "plan_name").agg(F.count("*").alias("months"), cost.alias("cost"))
+    own = F.col("plan_name") == F.col("tariff")
+    compared = per_plan.groupBy("user_id", "tariff").agg(
+        F.max("months").alias("months"), F.max(F.when(own, F.col("cost"))).alias("paid"),
+        F.min(F.struct("cost", (~own).alias("other"), "plan_name")).alias("best"))
+    return compared.where("paid is not null").select(
+        "user_id", "tariff", "months", "paid", F.col("best.plan_name").alias("best_plan"),
+        F.col("best.cost").alias("best_cost"), (F.col("paid") - F.col("best.cost")).alias("saving"))
+
+
+def session_order_check_job(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the session export runs forward in time, and how far it ever steps back."""
+    sessions = read_table(spark, base, "sessions").select("unnamed_0", "session_date")
+    back = F.date_diff("previous_session_date", "session_date")
+    steps = with_previous(sessions, "unnamed_0", ["session_date"]).withColumn("back", F.when(back > 0, back))
+    return steps.agg(
+        F.count("*").alias("sessions"), F.count("back").alias("steps_back"),
+        F.min(F.when(F.col("back").isNotNull(), F.col("unnamed_0"))).alias("first_step_back"),
+        F.coalesce(F.max("back"), F.lit(0)).alias("longest_step_days"), (F.count("back") == 0).alias("in_order"))

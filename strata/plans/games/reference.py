@@ -8,4 +8,4 @@ PKG = "strata.plans.games"
 
 
 def statements() -> dict[str, str]:
-    return {n: reference_sql.load(PKG, n) for n in ["games_clean"]}
+    return {n: reference_sql.load(PKG, n) for n in ["games_clean", "game_score_density", "game_year_patches"]}

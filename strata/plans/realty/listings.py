@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import round_half_even, safe_ratio
 from strata.operators.aggregate import with_totals
+from strata.operators.profile import missing_patterns
 from strata.sources.tables import read_table
 
 #: Spellings of a locality and the name they stand for.
@@ -71,3 +72,8 @@ def realty_price_drivers_job(spark: SparkSession, base: str) -> DataFrame:
         F.struct(F.lit(name).alias("trait"), c.cast("string").alias("value")) for name, c in traits.items()])))
     return long.groupBy("trait", "value").agg(F.count("*").alias("flats"),
                                               F.avg("price_per_metre").alias("mean_price_per_metre"))
+
+
+def flat_missing_patterns_job(spark: SparkSession, base: str) -> DataFrame:
+    """Which columns of the raw listings are missing together, and in how many flats."""
+    return missing_patterns(read_table(spark, base, "flats")).withColumnRenamed("rows", "flats")

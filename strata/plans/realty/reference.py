@@ -8,4 +8,4 @@ PKG = "strata.plans.realty"
 
 
 def statements() -> dict[str, str]:
-    return {n: reference_sql.load(PKG, n) for n in ["flat_listings_clean"]}
+    return {n: reference_sql.load(PKG, n) for n in ["flat_listings_clean", "flat_missing_patterns"]}

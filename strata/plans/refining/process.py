@@ -9,6 +9,7 @@ from operator import add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.columns import row_statistics
 from strata.operators.aggregate import quantiles_from_counts
 from strata.operators.ordered import forward_filled
 from strata.session import source_tag, stored, table_path
@@ -75,3 +76,11 @@ def gold_split_comparison_job(spark: SparkSession, base: str) -> DataFrame:
                                       {"q25": 0.25, "median": 0.5, "q75": 0.75})
     return (means.join(spread, ["input", "split"]).join(quartiles, ["input", "split"], "left")
             .select("input", "split", "count", "mean", "std", "min", "q25", "median", "q75", "max"))
+
+
+def gold_stage_readings_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per hour and stage: how many shares were measured, their total and their spread."""
+    stages = [F.struct(F.lit("primary" if stage == "primary_cleaner" else stage).alias("stage"), *[
+        c.alias(name) for name, c in row_statistics([f"{prefix}_{part}" for part in (*METALS, "sol")]).items()])
+        for stage, prefix in STAGES.items()]
+    return read_table(spark, base, "gold_process").select("line_id", "date", F.inline(F.array(*stages)))

@@ -95,7 +95,7 @@ def fit_variant(train: DataFrame, features: str, how: str, seed: int = SEED):
 
 def train_classifier(spark: SparkSession, base: str, seed: int = SEED):
     """Compare the variants; returns (result rows, chosen name, chosen model, test rows)."""
-    rows = learn.sized(learn.with_folds(labelled_rows(spark, base, seed), "doc_id", FOLDS, seed), 50_000)
+    rows = learn.sized(learn.with_stratified_folds(labelled_rows(spark, base, seed), "doc_id", LABEL, FOLDS, seed), 50_000)
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     variants = [(f, h) for f in FEATURES for h in REBALANCING]
 

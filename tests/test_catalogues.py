@@ -21,7 +21,11 @@ JOBS = {
     "gold_process_clean": (process.gold_process_clean_job, refining),
     "gold_metal_by_stage": (process.gold_metal_by_stage_job, refining),
     "gold_split_comparison": (process.gold_split_comparison_job, refining),
+    "gold_stage_readings": (process.gold_stage_readings_job, refining),
     "games_clean": (catalogue.games_clean_job, games),
+    "game_score_density": (catalogue.game_score_density_job, games),
+    "game_year_patches": (catalogue.game_year_patches_job, games),
+    "flat_missing_patterns": (listings.flat_missing_patterns_job, realty),
     "flat_listings_clean": (listings.flat_listings_clean_job, realty),
     "latest_user_profile": (segments.latest_user_profile_job, product),
 }
