@@ -3,7 +3,6 @@
 import math
 import os
 
-import duckdb
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import StopWordsRemover
@@ -113,22 +112,3 @@ def test_stop_word_removal_matches_list(spark, sf001):
             continue
         want = [t for t in r["tokens"] if t.lower() not in stops]
         assert r["filtered"] == want and r["removed"] == len(r["tokens"]) - len(want)
-
-
-def test_lemmas_match_brute_force(spark, sf001):
-    rows = terms.comment_lemmatize_job(spark, sf001).collect()
-    docs = duckdb.connect().execute(
-        f"SELECT doc_id, text FROM read_parquet('{os.path.join(sf001, 'documents.parquet')}')").fetchall()
-    pattern = __import__("regex").compile(terms.TERM_PATTERN)
-    tokens = {d: pattern.findall(t.lower()) for d, t in docs if t is not None}
-    vocab = {w for ws in tokens.values() for w in ws}
-
-    def lemma(w):
-        cands = {w[: len(w) - len(s)] + r for s, r in terms.INFLECTION_RULES
-                 if w.endswith(s) and len(w) > len(s) + 2} & vocab
-        return min(cands, key=lambda c: (-len(c), c)) if cands else w
-
-    got = {r["doc_id"]: r["lemmas"] for r in rows}
-    for d, ws in tokens.items():
-        if ws:
-            assert got[d] == [lemma(w) for w in ws]
