@@ -29,16 +29,15 @@ WINDOW = 20
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 #: Character classes of windows and the least entropy, in bits a character, that counts as random.
-CLASSES = ((r"^([0-9a-f]+|[0-9A-F]+)$", 3.0), (r"^[A-Z0-9]+$", 3.5), (r"", 3.8))
+CLASSES = ((r"^[0-9a-f]+$", 3.0), (r"^[0-9A-F]+$", 3.0), (r"^[A-Z0-9]+$", 3.5), (r"", 3.8))
 #: Samples and the alphabet, and the parts of a candidate between them.
 SAMPLE = r"(?i:abcdefghijklm(?:nopqrstuvwxyz)?|0123456789|example|placeholder)"
 PART = rf"{SAMPLE}|((?:(?!{SAMPLE})[A-Za-z0-9+/_-])++)"
 NUMBER = r"^[0-9]+$"
-#: Parts that are harmless: letters or digits only, words joined by signs, UUIDs.
-ALLOWED = (
-    r"^[A-Za-z]+$", NUMBER, r"^[A-Za-z]*([+/_-]+([A-Za-z]+|[0-9]{1,4}))*[+/_-]*$",
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-)
+#: Parts that are harmless: digits only, and UUIDs.
+ALLOWED = (NUMBER, r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
+#: What no words have that are joined by signs, short numbers among them.
+UNLIKE_WORDS = r"[A-Za-z][0-9]|[0-9][A-Za-z]|^[0-9]|[0-9]{5}"
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -75,40 +74,49 @@ def random_part(candidate: Column, window: int = WINDOW) -> Column:
     """First and last character, end exclusive, covered by windows above their entropy limits; null if none.
 
     The entropy of a window of w characters is log2(w) minus the sum of c log2(c) / w over its
-    character counts c. One step changes two counts, and only their parts of the sum.
+    character counts c. One step changes two counts, and only their parts of the sum. It also changes how many
+    characters lie outside each class. The work is in proportion to the candidate's length.
     """
     def most_weight(limit: float) -> float:
         return window * (log2(window) - limit) + 1e-9
 
-    def above_limit(state: Column) -> Column:
-        shown = F.substring(candidate, state["at"] - window + 1, F.lit(window))
-        most = reduce(lambda rest, c: F.when(shown.rlike(c[0]), most_weight(c[1])).otherwise(rest),
-                      reversed(CLASSES[:-1]), F.lit(most_weight(CLASSES[-1][1])))
-        return (state["weight"] <= most_weight(min(bits for _, bits in CLASSES))) & (state["weight"] <= most)
+    classes = CLASSES[:-1]
+    characters = F.transform(F.regexp_extract_all(candidate, F.lit("."), F.lit(0)), lambda c: F.struct(
+        F.instr(F.lit(ALPHABET), c).alias("number"),
+        *[(~c.rlike(pattern)).cast("int").alias(f"outside{k}") for k, (pattern, _) in enumerate(classes)]))
+    nobody = F.struct(F.lit(0).alias("number"), *[F.lit(0).alias(f"outside{k}") for k in range(len(classes))])
+    moves = F.zip_with(characters, F.slice(F.concat(F.array_repeat(nobody, window), characters), F.lit(1), F.length(candidate)),
+                       lambda enters, leaves: F.struct(enters.alias("enters"), leaves.alias("leaves")))
+
+    def state_of(counts: Column, weight: Column, outside: list[Column], first: Column, last: Column, at: Column) -> Column:
+        return F.struct(counts.alias("counts"), weight.alias("weight"), *[c.alias(f"outside{k}") for k, c in enumerate(outside)],
+                        first.alias("first"), last.alias("last"), at.alias("at"))
 
-    def step(state: Column, at: Column) -> Column:
-        enters = F.instr(F.lit(ALPHABET), F.substring(candidate, at, F.lit(1)))
-        leaves = F.when(at > window, F.instr(F.lit(ALPHABET), F.substring(candidate, at - window, F.lit(1)))).otherwise(0)
+    def step(state: Column, move: Column) -> Column:
+        enters, leaves = move["enters"]["number"], move["leaves"]["number"]
         gained = F.get(state["counts"], enters)
         lost = F.when(leaves > 0, F.get(state["counts"], leaves)).otherwise(0)
         weight = state["weight"] + F.when(enters == leaves, 0.0).otherwise(
             _weight(gained + 1) - _weight(gained) + _weight(lost - 1) - _weight(lost))
         counts = F.transform(state["counts"], lambda count, i: count + (i == enters).cast("int")
                              - ((i == leaves) & (i > 0)).cast("int"))
-        return F.struct(counts.alias("counts"), weight.alias("weight"), state["first"].alias("first"),
-                        state["last"].alias("last"), at.alias("at"))
+        outside = [state[c] + move["enters"][c] - move["leaves"][c] for c in (f"outside{k}" for k in range(len(classes)))]
+        return state_of(counts, weight, outside, state["first"], state["last"], state["at"] + 1)
 
     def noted(state: Column) -> Column:
-        hit = (state["at"] >= window) & above_limit(state)
-        return F.struct(state["counts"].alias("counts"), state["weight"].alias("weight"),
-                        F.when(hit, F.coalesce(state["first"], state["at"] - window)).otherwise(state["first"]).alias("first"),
-                        F.when(hit, state["at"]).otherwise(state["last"]).alias("last"), state["at"].alias("at"))
-
-    start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("weight"),
-                     F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"), F.lit(0).alias("at"))
-    # two passes over the step number: the counts first, then the verdict on them
-    steps = F.flatten(F.transform(F.sequence(F.lit(1), F.length(candidate)), lambda i: F.array(i, -i)))
-    return F.aggregate(steps, start, lambda s, i: F.when(i > 0, step(s, i)).otherwise(noted(s)),
+        most = reduce(lambda rest, k: F.when(state[f"outside{k}"] == 0, most_weight(classes[k][1])).otherwise(rest),
+                      reversed(range(len(classes))), F.lit(most_weight(CLASSES[-1][1])))
+        hit = (state["at"] >= window) & (state["weight"] <= most)
+        return state_of(state["counts"], state["weight"], [state[f"outside{k}"] for k in range(len(classes))],
+                        F.when(hit, F.coalesce(state["first"], state["at"] - window)).otherwise(state["first"]),
+                        F.when(hit, state["at"]).otherwise(state["last"]), state["at"])
+
+    start = state_of(F.array_repeat(F.lit(0), len(ALPHABET) + 1), F.lit(0.0), [F.lit(0)] * len(classes),
+                     F.lit(None).cast("int"), F.lit(None).cast("int"), F.lit(0))
+    # every move comes twice: first the counts change, then comes the verdict on them
+    steps = F.flatten(F.transform(moves, lambda move: F.array(
+        F.struct(F.lit(True).alias("moves"), move.alias("move")), F.struct(F.lit(False).alias("moves"), move.alias("move")))))
+    return F.aggregate(steps, start, lambda s, x: F.when(x["moves"], step(s, x["move"])).otherwise(noted(s)),
                        lambda s: F.when(s["last"].isNotNull(), F.struct(s["first"].alias("first"), s["last"].alias("last"))))
 
 
@@ -123,7 +131,7 @@ def secret_spans(text: Column) -> Column:
 
     found = [of_kind(kind, _located(text, pattern, group, least))
              for kind, (_, pattern, group, least) in enumerate(FORMATS)]
-    allowed = lambda found: reduce(lambda a, b: a | b, (found.rlike(p) for p in ALLOWED))
+    allowed = lambda found: reduce(lambda a, b: a | b, (found.rlike(p) for p in ALLOWED), ~found.rlike(UNLIKE_WORDS))
     parts = F.flatten(F.transform(_located(text, CANDIDATE, 0, WINDOW), lambda c: F.transform(
         _located(c["found"], PART, 1, WINDOW),
         lambda p: F.struct((c["start"] + p["start"]).alias("start"), p["found"].alias("found")))))
