@@ -29,8 +29,8 @@ BEST = 2000
 UNKNOWN = "und"
 #: Bytes of text whose words a task holds at a time; a longer text is held alone.
 TEXT_BYTES = 3_000_000
-#: Cut sequences whose subtrees a task builds at a time.
-BUDGET = 300_000
+#: Cut sequences that a task holds, and builds subtrees of, at a time.
+BUDGET = 600_000
 #: A table of counters has one for so many bytes of text, within these powers of two, and is added up in parts. In
 #: corpora too large for that, more sequences stay long; counts are exact all the same.
 BYTES_PER_SLOT, SLOT_BITS, PARTS = 64, (16, 26), 64
@@ -186,6 +186,19 @@ def phrase_counts(texts: DataFrame, least: int = LEAST, longest: int = LONGEST)
         frequent += _frequent(texts, frequent, length, least, bits)[0]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Equal sequences of a task come out once with their count, unless too many differ to be held together."""
+        held = []
+        for sequences in cut_sequences(batches):
+            held.append(sequences)
+            if sum(map(len, held)) > BUDGET:
+                merged = pa.Table.from_batches(held).group_by(["place", "lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+                held = merged.rename_columns(["place", "lang", "phrase", "n"]).combine_chunks().to_batches()
+                if len(merged) > BUDGET // 2:
+                    yield from held
+                    held = []
+        yield from held
+
+    def cut_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _texts(batches):
             size = np.zeros(len(words.codes), np.int64)
             for length, starts, _ in words.phrases(frequent, longest, bits):
