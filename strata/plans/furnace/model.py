@@ -31,8 +31,8 @@ CANDIDATES = {
 # Ranges sampled by the random search over the boosted model.
 SEARCH_TRIALS = 20
 SEARCH_DEPTH = (2, 5)
-SEARCH_RATE = (0.02, 0.3)
-SEARCH_TREES = (10, 40)
+SEARCH_RATE = (0.05, 0.3)
+SEARCH_TREES = (20, 100)  # at the lowest rate, 100 trees leave under one percent of the first error to learn
 # Forest settings tried by successive halving, in grid order.
 HALVING_GRID = [{"depth": d, "trees": t} for d in (3, 5, 7, 9) for t in (20, 50)]
 
@@ -45,13 +45,13 @@ def model_rows(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
     return learn.sized(learn.with_folds(rows, "key", FOLDS, seed))
 
 
-def cv_maes(train: DataFrame, makers: list, rows_filter=None) -> list[float]:
+def cv_maes(train: DataFrame, makers: list, rows_filter=None, inputs: list[str] = FEATURES) -> list[float]:
     """Fold-averaged mean absolute error of every estimator maker.
 
     All (candidate, fold) fits go to the thread pool at once, so Spark runs them side
     by side instead of one small job after another.
     """
-    stages = learn.numeric_stages(FEATURES)
+    stages = learn.numeric_stages(inputs)
     data = train if rows_filter is None else train.where(rows_filter)
 
     def one(make, fold: int):
@@ -139,13 +139,13 @@ def furnace_cv_stability_job(spark: SparkSession, base: str, folds: int = 10, re
 
 
 def sample_trials(trials: int, seed: int) -> list[dict]:
-    """Seeded draws: depth and tree count uniform integers, learning rate log-uniform."""
+    """Seeded draws: depth a uniform integer, learning rate and tree count log-uniform."""
     rng = np.random.default_rng(seed)
     out = []
     for _ in range(trials):
         out.append({"depth": int(rng.integers(SEARCH_DEPTH[0], SEARCH_DEPTH[1] + 1)),
                     "rate": float(round(np.exp(rng.uniform(np.log(SEARCH_RATE[0]), np.log(SEARCH_RATE[1]))), 4)),
-                    "trees": int(rng.integers(SEARCH_TREES[0], SEARCH_TREES[1] + 1))})
+                    "trees": int(round(np.exp(rng.uniform(np.log(SEARCH_TREES[0]), np.log(SEARCH_TREES[1])))))})
     return out
 
 
@@ -191,3 +191,26 @@ def furnace_halving_search_job(spark: SparkSession, base: str, seed: int = SEED)
     train.unpersist()
     rows.unpersist()
     return spark.createDataFrame(out, "round int, candidate string, rows_used long, mae_cv double, survives boolean")
+
+
+def furnace_feature_elimination_job(spark: SparkSession, base: str, kind: str = "linear") -> DataFrame:
+    """Drop the weakest input again and again, and keep the inputs that predict best.
+
+    Each step refits the model without the input that mattered least to the one before, down to a
+    single input. All steps share the folds. The model on the chosen inputs is stored.
+    """
+    rows = model_rows(spark, base)
+    train = rows.where(F.col("split") == "train")
+    inputs, dropped, steps, models = list(FEATURES), None, [], []
+    while inputs:
+        estimator = lambda: learn.regressor(kind, TARGET, **CANDIDATES[kind])
+        (mae,) = cv_maes(train, [estimator], inputs=inputs)
+        models.append(learn.fit(learn.numeric_stages(inputs), estimator(), train))
+        steps.append((len(steps), dropped, len(inputs), mae))
+        dropped = learn.ranked_importances(models[-1], inputs, train)[-1][0]
+        inputs = [name for name in inputs if name != dropped]
+    best = min(steps, key=lambda step: (step[3], step[2]))
+    learn.save_model(models[best[0]], table_path(spark, f"furnace_fewest_inputs_{source_tag(base)}/model"))
+    rows.unpersist()
+    return spark.createDataFrame([(*step, step is best) for step in steps],
+                                 "step int, dropped string, inputs_left int, mae_cv double, chosen boolean")
