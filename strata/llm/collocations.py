@@ -185,18 +185,23 @@ def phrase_counts(texts: DataFrame, least: int = LEAST, longest: int = LONGEST)
     for length in sorted({min(3, longest), longest} - {1, 2}):
         frequent += _frequent(texts, frequent, length, least, bits)[0]
 
+    def merged(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        if not batches:
+            return []
+        once = pa.Table.from_batches(batches).group_by(["place", "lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        return once.rename_columns(["place", "lang", "phrase", "n"]).combine_chunks().to_batches()
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Equal sequences of a task come out once with their count, unless too many differ to be held together."""
         held = []
         for sequences in cut_sequences(batches):
             held.append(sequences)
             if sum(map(len, held)) > BUDGET:
-                merged = pa.Table.from_batches(held).group_by(["place", "lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
-                held = merged.rename_columns(["place", "lang", "phrase", "n"]).combine_chunks().to_batches()
-                if len(merged) > BUDGET // 2:
+                held = merged(held)
+                if sum(map(len, held)) > BUDGET // 2:
                     yield from held
                     held = []
-        yield from held
+        yield from merged(held)
 
     def cut_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _texts(batches):
