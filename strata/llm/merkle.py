@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from hashlib import blake2b, sha256
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -130,19 +130,32 @@ def edited_span(one: Branch, two: Branch) -> tuple[int, int] | None:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """``(doc_id, fingerprint, sections)`` of every row: the root and the section digests, in hexadecimal."""
-    def grown(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``(doc_id, fingerprint, sections)`` of every row: the root and the section digests, in hexadecimal.
+
+    Null ids stay null and repeated rows come out repeatedly. An empty table gives an empty table.
+    """
+    def grown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            trees = [tree(text) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": [t.digest.hex() for t in trees],
-                                "sections": [[s.digest.hex() for s in t.parts] for t in trees]})
+            trees = [tree(text.as_py()) for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([t.digest.hex() for t in trees], pa.string()),
+                 pa.array([[s.digest.hex() for s in t.parts] for t in trees], pa.list_(pa.string()))],
+                ["doc_id", "fingerprint", "sections"])
 
-    return docs.select("doc_id", "text").mapInPandas(grown, "doc_id long, fingerprint string, sections array<string>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        grown, "doc_id long, fingerprint string, sections array<string>")
 
 
 COMPARED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
             "near_edited double, near_next double, edit_start long, edit_end long")
 COMPARED_NAMES = [column.split()[0] for column in COMPARED.split(", ")]
+ARROW = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "string": pa.string()}
+
+
+def _batch(rows: list[tuple], columns: str) -> pa.RecordBatch:
+    """Rows as an Arrow batch, which keeps whole numbers exact beside nulls."""
+    schema = pa.schema([(name, ARROW[kind]) for name, kind in map(str.split, columns.split(", "))])
+    return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
 def _compared(doc_id: int, text: str, own: Branch, following: str, next_tree: Branch) -> tuple:
@@ -161,42 +174,46 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     The next document has the next smaller ``doc_id``; after the smallest comes the largest. Documents
     are range-partitioned by id, and each task walks its range holding two texts at a time. Only the
     first and last text of each range are left over; these few are paired in a second step. Null
-    texts count as empty. Rows with the same id follow each other in the order of their texts.
+    texts count as empty. Rows with the same id follow each other in the order of their texts, and
+    rows without an id come last. An empty table gives an empty table.
     """
     checkpoint_dir(docs.sparkSession)
     order = (F.desc("doc_id"), F.asc("text"))
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before, blank = TaskContext.get().partitionId(), None, (None,) * (len(COMPARED_NAMES) - 1)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                doc_id, text = doc_id.as_py(), text.as_py()
                 now = (doc_id, text, tree(text))
                 if before is None:
                     rows.append((doc_id, *blank, part, 0, text))
                 else:
                     rows.append((*_compared(*before, text, now[2]), part, None, None))
                 before = now
-            yield pd.DataFrame(rows, columns=names)
+            yield _batch(rows, columns)
         if before is not None:
-            yield pd.DataFrame([(before[0], *blank, part, 1, before[1])], columns=names)
+            yield _batch([(before[0], *blank, part, 1, before[1])], columns)
 
-    names = [*COMPARED_NAMES, "part", "end", "text"]
-    walked = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    columns = f"{COMPARED}, part int, end int, text string"
+    walked = (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
               .repartitionByRange(order[0]).sortWithinPartitions(*order)
-              .mapInPandas(walk, f"{COMPARED}, part int, end int, text string").checkpoint())
+              .mapInArrow(walk, columns).checkpoint())
 
-    def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame([_compared(i, text, tree(text), following, tree(following)) for i, text, following
-                                in zip(batch["doc_id"], batch["text"], batch["following"])], columns=COMPARED_NAMES)
-
-    ranges = Window.orderBy("part", "end")  # two rows for each range
-    first = F.first("text").over(ranges.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ends = walked.where("end is not null").select(
-        "doc_id", "text", "end", F.coalesce(F.lead("text").over(ranges), first).alias("following"))
+            for row in zip(batch["doc_id"], batch["text"], batch["following"]):
+                doc_id, text, following = (value.as_py() for value in row)
+                yield _batch([_compared(doc_id, text, tree(text), following, tree(following))], COMPARED)
+
+    # Only the numbers of the ranges are put in order; the texts then find each other by them.
+    first, last = walked.where("end = 0"), walked.where("end = 1")
+    following = F.coalesce(F.lead("part").over(Window.orderBy("part")), F.min("part").over(Window.partitionBy()))
+    ends = (last.select("doc_id", "text", "part").join(first.select("part", following.alias("next")), "part")
+            .join(first.select(F.col("part").alias("next"), F.col("text").alias("following")), "next"))
     return walked.where("end is null").select(*COMPARED_NAMES).unionByName(
-        ends.where("end = 1").mapInPandas(pair, COMPARED))
+        ends.select("doc_id", "text", "following").mapInArrow(pair, COMPARED))
 
 
 def document_fingerprints_job(spark: SparkSession, base: str) -> DataFrame:

@@ -64,3 +64,10 @@ def test_one_or_no_document_and_repeated_rows(spark):
         hashlib.sha256(b"abab").hexdigest()
     assert compare_with_edits(spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], schema)).count() == 3
     assert fingerprint_documents(spark.createDataFrame([(1, None)], schema)).first()["fingerprint"] == tree("").digest.hex()
+
+
+def test_ids_stay_exact_beside_missing_ones(spark):
+    big = (1 << 60) + 1
+    docs = spark.createDataFrame([(big, "a b"), (None, "c"), (big + 1, "d")], "doc_id long, text string")
+    for result in (compare_with_edits(docs), fingerprint_documents(docs)):
+        assert {r["doc_id"] for r in result.collect()} == {big, big + 1, None}
