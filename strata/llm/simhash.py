@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from strata.llm.graph import components
+from strata.llm.graph import components, spanning_links
 from strata.session import checkpoint_dir
 from strata.sources.tables import read_table
 
@@ -125,8 +125,12 @@ def near_fingerprints(marks: DataFrame, most_bits: int = MOST_BITS) -> DataFrame
 
 
 def _grouped(distinct: DataFrame, most_bits: int) -> DataFrame:
-    """Add ``group``, the smallest fingerprint that can be reached, to stored distinct fingerprints."""
-    groups = components(near_fingerprints(distinct.select("fingerprint"), most_bits))
+    """Add ``group``, the smallest fingerprint that can be reached, to stored distinct fingerprints.
+
+    A large family of near texts has very many near pairs. They are thinned out as they are found, so what is
+    stored grows with the fingerprints, not with the pairs.
+    """
+    groups = components(spanning_links(near_fingerprints(distinct.select("fingerprint"), most_bits)))
     return distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         *distinct.columns, F.coalesce("component_id", "fingerprint").alias("group"))
 

@@ -2,9 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from strata.llm.graph import components
+from strata.llm.graph import components, spanning_links
 from strata.llm.simhash import (drop_near_duplicates, fingerprint, near_duplicate_documents_job, near_duplicates,
                                 near_fingerprints)
 
@@ -108,6 +109,17 @@ def test_components_of_chains_stars_and_rings(spark):
     assert got == label
 
 
+def test_a_family_of_near_fingerprints_leaves_few_links(spark):
+    # all 4,096 numbers of 12 bits: every one has hundreds of others within four bits
+    marks = spark.range(4096).select(F.col("id").alias("fingerprint"))
+    pairs = near_fingerprints(marks)
+    links = spanning_links(pairs.coalesce(3)).collect()
+    assert pairs.count() == 4096 * (12 + 66 + 220 + 495) // 2 and len(links) <= 3 * 4095
+    assert {tuple(r) for r in links} <= {tuple(r) for r in pairs.collect()}
+    found = components(spark.createDataFrame(links)).collect()
+    assert len(found) == 4096 and {r["component_id"] for r in found} == {0}
+
+
 def test_documents_table_has_groups(spark, sf0001):
     rows = near_duplicate_documents_job(spark, sf0001).collect()
     marks = {r["doc_id"]: int(r["fingerprint"], 16) for r in rows}
