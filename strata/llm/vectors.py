@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,6 @@ from strata.sources.tables import read_table
 
 COSINE = 0.9
 TABLES = 4
-PROBES = 3
 #: Vectors of a bucket that one task holds against each other; larger buckets are split.
 BLOCK = 256
 SEED = 42
@@ -62,12 +62,12 @@ def buckets(vectors: np.ndarray, tables: int = TABLES, seed: int = SEED) -> np.n
     return np.stack(found, axis=1).astype(np.int64)
 
 
-def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Unit vectors with their buckets, as bytes; rows that can link with nothing have neither."""
     for batch in batches:
         unit, places = [None] * len(batch), [None] * len(batch)
-        vectors = [np.asarray(v, dtype=np.float64) if v is not None else np.zeros(0) for v in batch["embedding"]]
-        usable = [i for i, v in enumerate(vectors) if len(v) and np.isfinite(v).all() and v.any()]
+        vectors = [np.asarray(v, dtype=np.float64) if v is not None else np.zeros(0) for v in batch["embedding"].to_pandas()]
+        usable = [i for i, v in enumerate(vectors) if batch["vec_id"][i].is_valid and len(v) and np.isfinite(v).all() and v.any()]
         for size in {len(vectors[i]) for i in usable}:
             own = [i for i in usable if len(vectors[i]) == size]
             matrix = np.stack([vectors[i] for i in own])
@@ -75,7 +75,8 @@ def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
             for i, v, b in zip(own, matrix + 0.0, buckets(matrix)):
                 unit[i], places[i] = v.tobytes(), b.tolist()
-        yield pd.DataFrame({"vec_id": batch["vec_id"], "unit": unit, "buckets": places})
+        yield pa.RecordBatch.from_arrays([batch["vec_id"], pa.array(unit, pa.binary()),
+                                          pa.array(places, pa.list_(pa.int64()))], ["vec_id", "unit", "buckets"])
 
 
 def _linked(rows: pd.DataFrame, least: float) -> pd.DataFrame | None:
@@ -121,9 +122,12 @@ def near_vectors(table: DataFrame, cosine: float = COSINE) -> DataFrame:
     lengths. Equal directions are compared once and counted with all their copies. Crowded buckets
     are split into blocks, and each pair of blocks is a task's work of bounded size. What comes out of
     a block is one row per vector, never its pairs.
+
+    Rows without an id link with nothing and are kept. Different vectors under one id count as one:
+    their links add up and they share a group. An empty table gives an empty table.
     """
     checkpoint_dir(table.sparkSession)
-    hashed = table.select("vec_id", "embedding").mapInPandas(
+    hashed = table.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(
         _hashed, "vec_id long, unit binary, buckets array<long>").withColumn("mark", F.sha2("unit", 256)).checkpoint()
     distinct = (hashed.where("unit is not null").groupBy("mark")
                 .agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.min_by(
@@ -163,7 +167,7 @@ def near_vectors(table: DataFrame, cosine: float = COSINE) -> DataFrame:
     component = F.coalesce("component_id", "vec_id")
     return hashed.select("vec_id", "mark").join(known, "mark", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"))
+        F.col("vec_id").eqNullSafe(component).alias("kept"))
 
 
 def near_embeddings_job(spark: SparkSession, base: str) -> DataFrame:

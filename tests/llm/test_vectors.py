@@ -38,8 +38,23 @@ def test_links_match_all_pairs(spark):
 
 
 def test_table_recall_and_emptiness(spark, sf001):
-    table = spark.read.parquet(f"{sf001}/embeddings.parquet").orderBy("vec_id").collect()
-    expected = all_pairs([r["embedding"] for r in table]).sum()
-    found = sum(r["n_links"] for r in near_embeddings_job(spark, sf001).collect())
-    assert 0.9 * expected <= found <= expected
+    rows = spark.read.parquet(f"{sf001}/embeddings.parquet").orderBy("vec_id").limit(1000).collect()
+    rng = np.random.default_rng(15)
+    vectors = [np.array(r["embedding"]) for r in rows]
+    for v in vectors[:500]:  # the table has few near pairs of its own, so some are planted
+        noise = rng.standard_normal(len(v))
+        vectors.append(v + rng.uniform(0.1, 0.45) * np.linalg.norm(v) * noise / np.linalg.norm(noise))
+    expected = all_pairs(vectors).sum()
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = sum(r["n_links"] for r in near_vectors(table).collect())
+    assert expected >= 900 and 0.9 * expected <= found <= expected
+    assert near_embeddings_job(spark, sf001).count() == spark.read.parquet(f"{sf001}/embeddings.parquet").count()
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_missing_and_large_ids(spark):
+    big = (1 << 60) + 1
+    rows = [(None, [1.0, 2.0]), (big, [1.0, 2.0]), (big + 1, [1.0, 2.0]), (None, [1.0, 2.0]), (7, [2.0, -1.0])]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(None, 0, None, True)] * 2 + [(big, 1, big, True), (big + 1, 1, big, False), (7, 0, 7, True)], key=str)
