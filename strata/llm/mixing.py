@@ -3,8 +3,9 @@
 Every source has a target number of words. Where the target exceeds what the source holds, each
 document first gets the whole copies it is certain of. The rest is a Pareto order sample:
 documents are ranked by random odds divided by their inclusion odds, and the lowest ranks are
-taken until the source's words are reached. The random odds come from a hash of the document id,
-so the choice depends neither on partitioning nor on the run.
+taken until the source's words are reached. Inclusion odds follow a preference: by default, running
+prose goes before tables, code and other texts with few letters. The random odds come from a hash of the
+document id, so the choice depends neither on partitioning nor on the run.
 """
 
 from __future__ import annotations
@@ -33,6 +34,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def prose_share(text: Column) -> Column:
+    """Share of a text's characters that are letters, from 0 to 1; 0 for null and empty texts."""
+    letters = F.length(text) - F.length(F.regexp_replace(text, r"\p{L}+", ""))
+    return F.coalesce(F.try_divide(letters, F.length(text)), F.lit(0.0))
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, total: float = TOTAL,
                    most_copies: int = MOST_COPIES) -> DataFrame:
     """Target words per source from ``(source, source_size)``, one row per source.
@@ -68,23 +75,30 @@ def mix(docs: DataFrame, size: str = "size", preference: str | None = None, weig
     """Add ``source_size``, ``target`` (words of the document's source) and ``copies`` to every document.
 
     ``docs`` needs ``doc_id``, ``source`` and the column named by ``size`` (words, not null).
-    ``preference`` names a positive column: within a source, a document's expected copies are
-    in proportion to it; a null counts as 0 and takes none. Without it they are equal. The copies
-    of a source hold its target up to half the size of one document, unless its preferred
-    documents reach ``most_copies`` before that. Null is a source of its own. Rows with the same ``doc_id`` and source get the same copies. Columns named like the
+    ``preference`` names a column of numbers: within a source, a document's expected copies are
+    in proportion to it. Where that would give the preferred ones over ``most_copies``, it is what
+    documents lack of these that is in proportion to what they lack of the highest preference. Null and
+    negative ones count as 0. Without a preference, or where all are equal, expected copies are equal. The
+    copies of a source hold its target up to half the size of one document. Null is a source of its own. Rows with the same ``doc_id`` and source get the same copies. Columns named like the
     results are replaced. Documents without words get copies like others and add nothing.
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.drop(*ADDED)
-    liking = F.coalesce(F.col(preference), F.lit(0)).cast("double") if preference else F.lit(1.0)
-    sizes = docs.groupBy("source").agg(F.sum(size).alias("source_size"), F.sum(F.col(size) * liking).alias("liked"))
+    liking = F.greatest(F.coalesce(F.nanvl(F.col(preference).cast("double"), F.lit(0.0)), F.lit(0.0)),
+                        F.lit(0.0)) if preference else F.lit(1.0)
+    sizes = docs.groupBy("source").agg(F.sum(size).alias("source_size"), F.max(liking).alias("highest"),
+                                       F.sum(F.col(size) * liking).alias("liked"))
     targets = source_targets(sizes.select("source", "source_size"), weights, total, most_copies)
     joined = targets.alias("t").join(sizes.alias("s"), F.col("t.source").eqNullSafe(F.col("s.source")))
-    plan = stored(joined.select(F.col("t.source").alias("of"), "t.source_size", "target",
-                                F.when(F.col("liked") > 0, F.col("target") / F.col("liked"))
-                                .otherwise(0.0).alias("rate")), "source-targets")
-
-    expected = F.least(F.col("rate") * liking, F.lit(float(most_copies)))
+    # expected copies are the mean plus a slope times the preference above its mean, both weighted by words
+    mean = F.coalesce(F.try_divide("target", "t.source_size"), F.lit(0.0))
+    middle = F.coalesce(F.try_divide(F.try_divide("liked", "highest"), "t.source_size"), F.lit(0.0))
+    slope = F.least(F.try_divide(mean, middle), F.try_divide(F.lit(float(most_copies)) - mean, F.lit(1.0) - middle))
+    plan = stored(joined.select(F.col("t.source").alias("of"), "t.source_size", "target", "highest", mean.alias("mean"),
+                                middle.alias("middle"), F.greatest(slope, F.lit(0.0)).alias("slope")), "source-targets")
+
+    above = F.coalesce(F.try_divide(liking, "highest"), F.lit(0.0)) - F.col("middle")
+    expected = F.greatest(F.least(F.col("mean") + F.col("slope") * above, F.lit(float(most_copies))), F.lit(0.0))
     certain = F.floor(expected + 1e-9)
     chance = F.greatest(expected - certain, F.lit(0.0))
     drawn = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
@@ -109,6 +123,7 @@ def mix(docs: DataFrame, size: str = "size", preference: str | None = None, weig
 def mixed_sources_job(spark: SparkSession, base: str) -> DataFrame:
     """Words that a mix of all documents takes from each of them."""
     checkpoint_dir(spark)
-    sized = read_table(spark, base, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return mix(sized.checkpoint()).select("doc_id", "size", "source_size", "target",
+    sized = read_table(spark, base, "documents").select(
+        "doc_id", "source", word_count(F.col("text")).alias("size"), prose_share(F.col("text")).alias("prose"))
+    return mix(sized.checkpoint(), preference="prose").select("doc_id", "size", "source_size", "target",
                                           (F.col("size") * F.col("copies")).alias("taken"), "copies")

@@ -3,7 +3,7 @@
 import random
 import re
 
-from strata.llm.mixing import mix, mixed_sources_job, source_targets, word_count
+from strata.llm.mixing import mix, mixed_sources_job, prose_share, source_targets, word_count
 from pyspark.sql import functions as F
 
 
@@ -51,6 +51,31 @@ def test_copies_reach_the_targets_and_repeat(spark):
     assert liked[0] < liked[1] < liked[2]
 
 
+def test_preference_holds_the_targets_at_every_total(spark):
+    rng = random.Random(6)
+    rows = [(i, rng.choice("ab"), rng.randint(0, 300), rng.choice([None, -1.0, 0.0, 0.2, 0.5, 0.9, 1.0, float("nan")]))
+            for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, liked double")
+    for total in (0.1, 0.9, 1.5, 1.9, 2.5):
+        got = mix(docs, preference="liked", total=total).collect()
+        for source in "ab":
+            own = [r for r in got if r["source"] == source]
+            assert abs(sum(r["size"] * r["copies"] for r in own) - own[0]["target"]) <= 300
+            mean = {x: sum(c) / len(c) for x in (0.0, 0.2, 0.5, 0.9, 1.0) if (c := [r["copies"] for r in own if r["liked"] == x])}
+            if own[0]["target"] < 1.95 * own[0]["source_size"]:
+                assert mean[0.0] < mean[0.5] < mean[1.0]
+        assert {r["copies"] for r in got} <= {0, 1, 2}
+    # with a low total, expected copies are in proportion to the preference
+    got = mix(docs, preference="liked", total=0.3).collect()
+    mean = {x: sum(r["copies"] for r in got if r["liked"] == x) / sum(r["liked"] == x for r in got) for x in (0.0, 0.5, 1.0)}
+    assert mean[0.0] == 0 and 0.35 < mean[0.5] / mean[1.0] < 0.65
+
+
+def test_prose_goes_before_figures(spark):
+    texts = spark.createDataFrame([(None,), ("",), ("12 34",), ("ab 1",), ("\u00e9a",)], "t string")
+    assert [r[0] for r in texts.select(prose_share(F.col("t"))).collect()] == [0.0, 0.0, 0.0, 0.5, 1.0]
+
+
 def test_no_documents_and_no_words(spark):
     schema = "doc_id long, source string, size long"
     assert mix(spark.createDataFrame([], schema)).count() == 0
