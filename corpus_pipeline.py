@@ -42,10 +42,12 @@ def without_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 
 def mixed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their target weights."""
-    sized = docs.select(F.struct("*").alias("doc"), "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    """Repeat or leave out documents so that the sources meet their target weights; running prose goes first."""
+    text = F.col("text")
+    sized = docs.select(F.struct("*").alias("doc"), "doc_id", "source", mixing.word_count(text).alias("size"),
+                        mixing.prose_share(text).alias("prose"))
     copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return mixing.mix(sized).where("copies > 0").select("doc", copies).select("doc.*")
+    return mixing.mix(sized, preference="prose").where("copies > 0").select("doc", copies).select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
