@@ -18,7 +18,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Lo
                                        RandomForestClassifier)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,7 +89,7 @@ def regressor(kind: str, label: str, seed: int = SEED, **params):
     if kind == "boosted":
         return GBTRegressor(labelCol=label, featuresCol="features", seed=seed,
                             maxIter=params.get("trees", 50), maxDepth=params.get("depth", 4),
-                            stepSize=params.get("rate", 0.1))
+                            stepSize=params.get("rate", 0.1), lossType=params.get("loss", "squared"))
     raise ValueError(f"unknown regressor {kind}")
 
 
@@ -121,6 +121,40 @@ def fit(stages: list, estimator, train: DataFrame) -> PipelineModel:
     return Pipeline(stages=[*stages, estimator]).fit(train)
 
 
+def stopping_point(errors: Sequence[float], patience: int) -> int | None:
+    """Number of errors after which ``patience`` in a row have brought no new lowest; null if they never do."""
+    lowest = 0
+    for n, error in enumerate(errors):
+        if error < errors[lowest]:
+            lowest = n
+        elif n - lowest >= patience:
+            return n + 1
+    return None
+
+
+def boost_until_flat(make: Callable[[int], GBTRegressor], trained: DataFrame, watched: DataFrame, patience: int,
+                     most: int) -> tuple[GBTRegressionModel, list[tuple[float, float]]]:
+    """Boost until ``patience`` trees in a row bring no new lowest absolute error on the watched rows.
+
+    ``make`` gives the estimator for a number of trees, at most ``most``. Its seed makes a longer model
+    begin with the trees of a shorter one, so models are fitted in doubling lengths until one is long enough.
+    Returns the model with the fewest trees of lowest watched error, and the errors on trained and watched rows
+    after each tree up to the stop.
+    """
+    trees = min(most, 2 * patience)
+    while True:
+        model = make(trees).fit(trained)
+        errors = model.evaluateEachIteration(watched, "absolute")
+        end = stopping_point(errors, patience)
+        if end or trees == most:
+            break
+        trees = min(most, 2 * trees)
+    watched_errors = errors[:end]
+    best = min(range(len(watched_errors)), key=lambda n: watched_errors[n]) + 1
+    curve = list(zip(model.evaluateEachIteration(trained, "absolute"), watched_errors))
+    return make(best).fit(trained), curve
+
+
 def regression_metrics(scored: DataFrame, label: str, prediction: str = "prediction") -> dict:
     """MAE, RMSE and R^2 in one aggregation over the scored rows."""
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,10 @@ SEARCH_RATE = (0.05, 0.3)
 SEARCH_TREES = (20, 100)  # at the lowest rate, 100 trees leave under one percent of the first error to learn
 # Forest settings tried by successive halving, in grid order.
 HALVING_GRID = [{"depth": d, "trees": t} for d in (3, 5, 7, 9) for t in (20, 50)]
+# Boosting that stops by itself. With absolute error each tree moves a prediction by the rate at most, in degrees.
+CURVE = {"depth": 4, "rate": 0.5, "loss": "absolute"}
+CURVE_PATIENCE = 100
+CURVE_TREES = 1000
 
 
 def model_rows(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
@@ -214,3 +219,25 @@ def furnace_feature_elimination_job(spark: SparkSession, base: str, kind: str =
     rows.unpersist()
     return spark.createDataFrame([(*step, step is best) for step in steps],
                                  "step int, dropped string, inputs_left int, mae_cv double, chosen boolean")
+
+
+def furnace_boosting_curve_job(spark: SparkSession, base: str, patience: int = CURVE_PATIENCE,
+                               most: int = CURVE_TREES) -> DataFrame:
+    """How many boosted trees the model needs: mean absolute errors after every tree.
+
+    One fold of the training rows is only watched, the others are fitted for the lowest absolute error. Trees are
+    added until ``patience`` in a row bring no new lowest error on the watched rows. The model with the
+    chosen number of trees is stored.
+    """
+    rows = model_rows(spark, base)
+    train = rows.where(F.col("split") == "train")
+    seen = train.where("fold > 0")
+    inputs = Pipeline(stages=learn.numeric_stages(FEATURES)).fit(seen)
+    trained, watched = (inputs.transform(part).select("features", TARGET).cache() for part in (seen, train.where("fold = 0")))
+    model, curve = learn.boost_until_flat(lambda trees: learn.regressor("boosted", TARGET, trees=trees, **CURVE),
+                                          trained, watched, patience, most)
+    learn.save_model(PipelineModel([*inputs.stages, model]), table_path(spark, f"furnace_boosted_{source_tag(base)}/model"))
+    for part in (trained, watched, rows):
+        part.unpersist()
+    return spark.createDataFrame([(n, *errors, n == model.getNumTrees) for n, errors in enumerate(curve, 1)],
+                                 "trees int, mae_train double, mae_watched double, chosen boolean")
