@@ -232,10 +232,13 @@ def feed_dedupe(feed: DataFrame) -> DataFrame:
 
 
 def feed_dedupe_job(spark: SparkSession, base: str) -> DataFrame:
-    """Writes the clean log partitioned by event date (a rerun replaces it) and reads it back."""
+    """Writes the clean log partitioned by event date (a rerun replaces it) and reads it back.
+
+    Rows are gathered by date first, in parts of even size, so each date has few files.
+    """
     feed, _ = load_logs(spark, base)
     path = table_path(spark, f"feed_clean_{source_tag(base)}")
-    feed_clean = feed_dedupe(feed)
+    feed_clean = feed_dedupe(feed).hint("rebalance", F.col("event_date"))
     feed_clean.write.mode("overwrite").partitionBy("event_date").parquet(path)
     back = spark.read.parquet(path)
     return back.select(*feed.columns, F.col("event_date").cast("date").alias("event_date"))

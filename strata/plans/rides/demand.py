@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import floor_time
 from strata.operators.clean import distinct_rows
+from strata.session import stored
 from strata.sources.tables import read_table
 
 MAX_LAG = 32
@@ -189,4 +190,4 @@ def adf_test(series: DataFrame, value: str = "num_orders", max_lag: int | None =
 
 
 def demand_stationarity_test_job(spark: SparkSession, base: str) -> DataFrame:
-    return adf_test(hourly_demand(read_table(spark, base, "rides")))
+    return adf_test(stored(hourly_demand(read_table(spark, base, "rides")), "hourly-demand"))  # it is read several times

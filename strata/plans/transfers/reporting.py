@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import canonical_code, safe_ratio
@@ -19,7 +19,7 @@ from strata.operators.aggregate import value_counts, with_totals
 from strata.operators.clean import key_counts
 from strata.sources import sinks
 from strata.sources.tables import read_table
-from strata.session import source_tag, table_path
+from strata.session import source_tag, stored, table_path
 
 REPORT_START = date(2025, 1, 1)
 REPORT_END = date(2025, 12, 31)
@@ -83,9 +83,12 @@ def regulatory_volume(flagged: DataFrame, start: date, end: date, currency: str
 
 def regulatory_volume_report_job(spark: SparkSession, base: str, start: date = REPORT_START,
                                  end: date = REPORT_END) -> DataFrame:
-    """Report rows; writes the validated transfers and the quarantine as tables."""
+    """Report rows; writes the validated transfers and the quarantine as tables.
+
+    The flagged transfers are stored once, as the report and both tables come from them.
+    """
     transfers, holders = load(spark, base)
-    flagged = flag_transfers(transfers, holders)
+    flagged = stored(flag_transfers(transfers, holders), "flagged-transfers")
     tag = source_tag(base)
     cols = transfers.columns
     sinks.write_table(flagged.where(is_valid()).select(*cols, "country"), table_path(spark, f"transfers_valid_{tag}"))
@@ -133,13 +136,15 @@ def customer_type_shares_job(spark: SparkSession, base: str) -> DataFrame:
     _, holders = load(spark, base)
     typed = holders.select(F.col("current_address_country").alias("country"),
                            F.coalesce(canonical_code("customer_type"), F.lit("UNKNOWN")).alias("customer_type"))
-    # The set of customer types is a short category list, so pivoting on it is bounded.
-    types = sorted(r[0] for r in typed.select("customer_type").distinct().collect())
-    wide = typed.groupBy("country").pivot("customer_type", types).count().fillna(0, subset=types)
-    long = wide.select("country", F.inline(F.array(*[
-        F.struct(F.lit(t).alias("customer_type"), F.col(f"`{t}`").cast("long").alias("customers")) for t in types])))
-    per_country = F.sum("customers").over(Window.partitionBy("country"))
-    return long.withColumn("share", F.coalesce(safe_ratio(F.col("customers"), per_country), F.lit(0.0)))
+    counts = typed.groupBy("country", "customer_type").agg(F.count(F.lit(1)).alias("customers"))
+    types = counts.agg(F.sort_array(F.collect_set("customer_type")).alias("types"))  # a short list of categories
+    per_country = counts.groupBy("country").agg(
+        F.map_from_entries(F.collect_list(F.struct("customer_type", "customers"))).alias("by_type"),
+        F.sum("customers").alias("all"))
+    grid = with_totals(per_country, types).withColumn("customer_type", F.explode("types"))
+    customers = F.coalesce(F.try_element_at("by_type", F.col("customer_type")), F.lit(0)).cast("long")
+    return grid.select("country", "customer_type", customers.alias("customers"),
+                       F.coalesce(safe_ratio(customers, F.col("all")), F.lit(0.0)).alias("share"))
 
 
 def route_value_counts_job(spark: SparkSession, base: str) -> DataFrame:
