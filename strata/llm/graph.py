@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.session import checkpoint_dir
 
-#: Nodes a task remembers while it thins out links.
-MOST_NODES = 500_000
-
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the smallest node near it."""
@@ -30,36 +24,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("root", "low")).distinct()
 
 
-def spanning_links(links: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` with the same components as the given ones, but few where many lead to the same nodes.
-
-    ``links`` has two whole-number columns without nulls. Each task keeps a link only where it joins nodes that
-    the task's earlier links have not joined, so it puts out fewer links than it meets nodes. A task that has met
-    very many nodes starts anew, which bounds its memory and only lets some more links through.
-    """
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        above: dict[int, int] = {}
-
-        def top(node: int) -> int:
-            while (parent := above.setdefault(node, node)) != node:
-                above[node] = node = above[parent]
-            return node
-
-        for batch in batches:
-            kept = []
-            for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                one, two = top(a), top(b)
-                if one != two:
-                    above[max(one, two)] = min(one, two)
-                    kept.append((a, b))
-            if len(above) > MOST_NODES:
-                above.clear()
-            if kept:
-                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*kept)], ["a", "b"])
-
-    return links.select(*[F.col(c).cast("long") for c in links.columns]).mapInArrow(joined, "a long, b long")
-
-
 def components(links: DataFrame) -> DataFrame:
     """``(node, component_id)`` for every linked node; the id is the smallest node it can reach.
 
