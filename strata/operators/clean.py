@@ -8,6 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def copies_together(df: DataFrame) -> DataFrame:
+    """Bring equal rows into the same partition.
+
+    Whole rows hardly ever repeat, so a task that groups them before a shuffle only fills its memory with all rows
+    of its part of a file. After this shuffle, a task groups one partition's rows, and needs no other shuffle.
+    Floating-point columns do not decide the partition, as equal numbers may differ in their bits there.
+    """
+    keys = [name for name, kind in df.dtypes if kind not in ("double", "float")]
+    return df.repartition(*keys) if keys else df
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Drop exact repeat rows (all columns equal, nulls equal to nulls).
 

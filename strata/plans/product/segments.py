@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import canonical_os, safe_ratio, threshold_category
 from strata.operators.aggregate import quantiles_from_counts, top_k_per_group, with_totals
-from strata.operators.clean import distinct_rows
+from strata.operators.clean import copies_together, distinct_rows
 from strata.operators.stats import ols_line, welch_t_test
 from strata.plans.product.events import FEED, MESSAGES, event_date, is_like, is_view, load_logs
 from strata.sources import sinks
@@ -40,7 +40,7 @@ def feed_null_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_report(df: DataFrame, table_name: str) -> DataFrame:
     """Total, distinct and surplus rows, distinct rows repeated, and the largest copy count."""
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = copies_together(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return copies.agg(
         F.sum("_copies").cast("long").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(F.col("_copies") > 1).alias("repeated_rows"), F.max("_copies").alias("max_copies"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import canonical_code, safe_ratio
 from strata.operators.aggregate import value_counts, with_totals
-from strata.operators.clean import key_counts
+from strata.operators.clean import copies_together, key_counts
 from strata.sources import sinks
 from strata.sources.tables import read_table
 from strata.session import source_tag, stored, table_path
@@ -120,7 +120,7 @@ def transfer_rule_audit_job(spark: SparkSession, base: str) -> DataFrame:
 def transfer_duplicate_report_job(spark: SparkSession, base: str) -> DataFrame:
     """Exact repeat rows, reused ids and ids whose rows disagree."""
     transfers, _ = load(spark, base)
-    copies = transfers.groupBy(*transfers.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = copies_together(transfers).groupBy(*transfers.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = copies.groupBy("transaction_id").agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
     rows = copies.agg(F.sum("_copies").cast("long").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
     ids = per_id.agg(F.count_if(F.col("_rows") > 1).alias("repeated_ids"),
