@@ -25,7 +25,7 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     One hash shuffle over every column. Hot values of one column do not skew it,
     because the partitioning key is the whole row.
     """
-    return df.dropDuplicates()
+    return copies_together(df).dropDuplicates()
 
 
 def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:

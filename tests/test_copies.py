@@ -2,10 +2,11 @@
 
 import pytest
 
+from strata.operators.clean import distinct_rows
 from strata.plans.product.segments import duplicate_report
 
 
-@pytest.mark.parametrize("grouped", [lambda rows: duplicate_report(rows, "made_up")])
+@pytest.mark.parametrize("grouped", [distinct_rows, lambda rows: duplicate_report(rows, "made_up")])
 def test_rows_are_grouped_only_after_equal_ones_are_together(spark, capsys, grouped):
     rows = spark.createDataFrame([(1, "a", 0.5), (1, "a", 0.5), (None, None, None), (None, None, None), (2, "b", -0.0), (2, "b", 0.0)],
                                  "n int, s string, x double")
