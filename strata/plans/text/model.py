@@ -183,6 +183,7 @@ def roc_curve(scored: DataFrame, score: str, label: str, parts: int) -> DataFram
 def toxic_roc_curve_job(spark: SparkSession, base: str) -> DataFrame:
     checkpoint_dir(spark)
     _, _, model, _, test, _ = train_classifier(spark, base)
-    scored = model.transform(test).select(learn.positive_probability().alias("score"), F.col(LABEL))
+    # the curve reads the scores several times
+    scored = stored(model.transform(test).select(learn.positive_probability().alias("score"), F.col(LABEL)), "test-scores")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return roc_curve(scored, "score", LABEL, parts).checkpoint()
