@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import learn
+from strata.operators.boosting import BoostedTrees, Boosting, boost
 from strata.operators.sampling import split_by_hash
 from strata.plans.furnace.features import FEATURES, TARGET, feature_table
 from strata.sources import sinks
@@ -72,6 +73,13 @@ def cv_maes(train: DataFrame, makers: list, rows_filter=None, inputs: list[str]
     return out
 
 
+def watched_fold(train: DataFrame, fold: int) -> tuple[PipelineModel, DataFrame]:
+    """Training rows for boosting, of which one fold is only watched; and the input stages, fitted on the others."""
+    inputs = Pipeline(stages=learn.numeric_stages(FEATURES)).fit(train.where(F.col("fold") != fold))
+    return inputs, inputs.transform(train).select(F.lit(fold).alias("data"), (F.col("fold") == fold).alias("watched"),
+                                                  "features", F.col(TARGET).alias("label"))
+
+
 def baseline_cv_mae(train: DataFrame) -> float:
     """MAE of predicting the fold-training mean, averaged over the folds (one aggregation)."""
     per_fold = train.groupBy("fold").agg(F.sum(TARGET).alias("fold_sum"), F.count(F.lit(1)).alias("fold_n"))
@@ -231,13 +239,11 @@ def furnace_boosting_curve_job(spark: SparkSession, base: str, patience: int = C
     """
     rows = model_rows(spark, base)
     train = rows.where(F.col("split") == "train")
-    seen = train.where("fold > 0")
-    inputs = Pipeline(stages=learn.numeric_stages(FEATURES)).fit(seen)
-    trained, watched = (inputs.transform(part).select("features", TARGET).cache() for part in (seen, train.where("fold = 0")))
-    model, curve = learn.boost_until_flat(lambda trees: learn.regressor("boosted", TARGET, trees=trees, **CURVE),
-                                          trained, watched, patience, most)
+    inputs, watched = watched_fold(train, 0)
+    (grown,) = boost(watched, [Boosting(0, most, **CURVE)], patience)
+    best = min(range(len(grown.errors)), key=lambda n: grown.errors[n][1]) + 1
+    model = BoostedTrees.of(grown, CURVE["rate"], best)
     learn.save_model(PipelineModel([*inputs.stages, model]), table_path(spark, f"furnace_boosted_{source_tag(base)}/model"))
-    for part in (trained, watched, rows):
-        part.unpersist()
-    return spark.createDataFrame([(n, *errors, n == model.getNumTrees) for n, errors in enumerate(curve, 1)],
+    rows.unpersist()
+    return spark.createDataFrame([(n, *errors, n == best) for n, errors in enumerate(grown.errors, 1)],
                                  "trees int, mae_train double, mae_watched double, chosen boolean")
