@@ -9,6 +9,7 @@ the choice. Fits run on Spark ML, so each one is distributed over the batches.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -164,10 +165,14 @@ def sample_trials(trials: int, seed: int) -> list[dict]:
 
 def furnace_random_search_job(spark: SparkSession, base: str, trials: int = SEARCH_TRIALS,
                               seed: int = SEED) -> DataFrame:
+    """Sampled settings of the boosted model by fold-averaged absolute error; all trials and folds grow side by side."""
     rows = model_rows(spark, base, SEED)
     train = rows.where(F.col("split") == "train")
     params = sample_trials(trials, seed)
-    maes = cv_maes(train, [lambda p=p: learn.regressor("boosted", TARGET, **p) for p in params])
+    folds = learn.run_parallel([lambda k=k: watched_fold(train, k)[1] for k in range(FOLDS)])
+    grown = boost(reduce(DataFrame.unionByName, folds), [Boosting(k, **p) for p in params for k in range(FOLDS)])
+    errors = np.array([model.errors[-1][1] for model in grown]).reshape(trials, FOLDS)
+    maes = np.nanmean(errors, axis=1).tolist()  # a fold without rows has no error
     best = min(range(trials), key=lambda i: (maes[i], i))
     rows.unpersist()
     return spark.createDataFrame(
