@@ -17,6 +17,7 @@ import math
 import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -132,6 +133,25 @@ def _grow(levels: list[tuple[np.ndarray, np.ndarray]], tables: np.ndarray, depth
     return _grow(levels, np.stack([left, tables - left], axis=3).reshape(inputs, 2, -1, BINS), depth)
 
 
+def _cuts(trained: DataFrame) -> dict[int, list[np.ndarray]]:
+    """For each data set and input, the cuts between bins: halfway between values of the trained rows.
+
+    Up to 32 different values have a bin each. More are put in bins of about equally many rows.
+    """
+    values = trained.select("data", F.posexplode("features").alias("input", "value"))
+    quantiles = F.percentile_approx("value", [i / BINS for i in range(1, BINS)], 10_000)
+    each = values.distinct().groupBy("data", "input").agg(F.count(F.lit(1)).alias("different"), quantiles.alias("each"))
+    ends = (values.groupBy("data", "input").agg(quantiles.alias("ends")).join(each, ["data", "input"])
+            .select("data", "input", F.when(F.col("different") <= BINS, F.col("each")).otherwise(F.col("ends")).alias("ends")))
+    bins = (values.join(ends, ["data", "input"])
+            .groupBy("data", "input", F.size(F.filter("ends", lambda end: end < F.col("value"))).alias("bin"))
+            .agg(F.min("value").alias("low"), F.max("value").alias("high")).orderBy("data", "input", "bin").collect())
+    cuts = defaultdict(list)
+    for (data, _), group in groupby(bins, lambda row: (row["data"], row["input"])):
+        cuts[data].append(np.array([(a["high"] + b["low"]) / 2 for a, b in pairwise(group)]))
+    return dict(cuts)
+
+
 def _blocks(rows: DataFrame, cuts: dict[int, list[np.ndarray]]) -> RDD:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = [batch for batch in batches if len(batch)]
@@ -203,20 +223,15 @@ def boost(rows: DataFrame, models: Sequence[Boosting], patience: int | None = No
 
     ``rows`` has a data set's number ``data``, ``watched`` (true for rows that are only predicted), a vector ``features`` and
     a ``label``. With ``patience``, a model stops once so many trees in a row bring no new lowest error on
-    its watched rows. Cuts between bins are quantiles of the trained rows. The trees' cuts are values of the inputs.
+    its watched rows. The trees' cuts are values of the inputs.
     """
     rows = rows.select(F.col("data").cast("int"), "watched", vector_to_array("features").alias("features"),
                        F.col("label").cast("double")).persist()
-    quantiles = F.percentile_approx("value", [i / BINS for i in range(1, BINS)], 10_000)
-    found = (rows.where(~F.col("watched")).select("data", F.posexplode("features").alias("input", "value"))
-             .groupBy("data", "input").agg(quantiles.alias("cuts")).orderBy("data", "input").collect())
-    cuts = defaultdict(list)
-    for row in found:
-        cuts[row["data"]].append(np.unique(row["cuts"]))
+    cuts = _cuts(rows.where(~F.col("watched")))
     count = rows.count()
     tasks = min(-(-count // TASK_ROWS), max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // MOST_ROWS)))
     spread = rows.repartitionByRange(max(1, tasks), "data", F.xxhash64("features", "label"))
-    start = _blocks(spread, dict(cuts)).persist(StorageLevel.MEMORY_AND_DISK)
+    start = _blocks(spread, cuts).persist(StorageLevel.MEMORY_AND_DISK)
 
     out, growing, blocks, kept = [Grown([], []) for _ in models], set(range(len(models))), start, []
     for number in range(max(model.trees for model in models) + 1):

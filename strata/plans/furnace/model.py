@@ -3,7 +3,7 @@
 Rows are the batch feature table; the target is the last temperature reading. Batches
 are split 75/25 by a seeded hash of the batch key, and five folds of the training part
 (again by hashed key) score every candidate. The test part is touched once, after
-the choice. Fits run on Spark ML, so each one is distributed over the batches.
+the choice. Every fit is distributed over the batches.
 """
 
 from __future__ import annotations
