@@ -31,6 +31,8 @@ UNKNOWN = "und"
 TEXT_BYTES = 3_000_000
 #: Cut sequences that a task holds, and builds subtrees of, at a time.
 BUDGET = 600_000
+#: Bytes of text from which the tasks that read texts may outnumber the cores.
+TASK_BYTES = 256_000_000
 #: A table of counters has one for so many bytes of text, within these powers of two, and is added up in parts. In
 #: corpora too large for that, more sequences stay long; counts are exact all the same.
 BYTES_PER_SLOT, SLOT_BITS, PARTS = 64, (16, 26), 64
@@ -181,27 +183,31 @@ def phrase_counts(texts: DataFrame, least: int = LEAST, longest: int = LONGEST)
     language, and ``(lang, n)`` with each language's number of words."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(max((size // BYTES_PER_SLOT).bit_length(), SLOT_BITS[0]), SLOT_BITS[1])
+    # most tasks meet most frequent phrases, and each passes on its own counts of them: fewer tasks, fewer rows
+    texts = texts.coalesce(max(texts.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES)))
     frequent, totals = _frequent(texts, [], min(2, longest), least, bits)
     for length in sorted({min(3, longest), longest} - {1, 2}):
         frequent += _frequent(texts, frequent, length, least, bits)[0]
 
-    def merged(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        if not batches:
-            return []
+    def merged(batches: list[pa.RecordBatch]) -> pa.Table:
         once = pa.Table.from_batches(batches).group_by(["place", "lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
-        return once.rename_columns(["place", "lang", "phrase", "n"]).combine_chunks().to_batches()
+        return once.rename_columns(["place", "lang", "phrase", "n"]).combine_chunks()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Equal sequences of a task come out once with their count, unless too many differ to be held together."""
+        """Equal sequences of a task come out once with their count. If too many differ to be held together, the
+        rarer half comes out early."""
         held = []
         for sequences in cut_sequences(batches):
             held.append(sequences)
             if sum(map(len, held)) > BUDGET:
-                held = merged(held)
-                if sum(map(len, held)) > BUDGET // 2:
-                    yield from held
-                    held = []
-        yield from merged(held)
+                once = merged(held)
+                if len(once) > BUDGET // 2:
+                    often = pc.greater(once["n"], np.median(once["n"].to_numpy()))
+                    yield from once.filter(pc.invert(often)).to_batches()
+                    once = once.filter(often)
+                held = once.to_batches()
+        if held:
+            yield from merged(held).to_batches()
 
     def cut_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _texts(batches):

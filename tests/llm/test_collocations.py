@@ -46,6 +46,18 @@ def some_texts(seed=5):
     return rows + rows[:20] + [("en", None), ("en", ""), (None, " .\n"), ("fr", text(6000)), ("de", "only once")]
 
 
+def stored_tables(monkeypatch):
+    """The tables that are stored on the way, by name, once a job has run."""
+    made = {}
+
+    def stored(df, name, store=phrases.stored):
+        made[name] = store(df, name)
+        return made[name]
+
+    monkeypatch.setattr(phrases, "stored", stored)
+    return made
+
+
 def test_equals_brute_force(spark):
     rows = some_texts()
     docs = spark.createDataFrame([(*row, "x", 1) for row in rows], "lang string, text string, phrase string, n int")
@@ -70,6 +82,34 @@ def test_small_budgets_change_nothing(spark, monkeypatch):
     assert sorted(found) == sorted(brute(rows, 5, 1000))
 
 
+def test_sequences_do_not_multiply_with_partitions(spark, monkeypatch):
+    """Texts in many partitions give no more sequences to sort than each core's distinct ones."""
+    rows, made = some_texts(7), stored_tables(monkeypatch)
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(40)
+    found = [tuple(r) for r in phrases.collocations(docs, least=8, best=1000).collect()]
+    assert sorted(found) == sorted(brute(rows, 8, 1000))
+    sequences = made["cut-sequences"]
+    distinct = sequences.select("lang", "phrase").distinct().count()
+    assert distinct > 80
+    assert sequences.count() <= spark.sparkContext.defaultParallelism * distinct
+
+
+def test_frequent_sequences_stay_held(spark, monkeypatch):
+    """Where too many sequences differ to be held, the frequent ones still come out of a task once."""
+    names = [f"name{i}" for i in range(400)]
+    rows = [("en", f"as ever. {a}. {b}") for a, b in zip(names, names[::-1])] * 2
+    made = stored_tables(monkeypatch)
+    monkeypatch.setattr(phrases, "BUDGET", 50)
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        found = [tuple(r) for r in phrases.collocations(docs, least=4, best=10).collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == brute(rows, 4, 10)
+    assert made["cut-sequences"].where("phrase = 'as ever'").count() == 1
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert phrases.collocations(docs).collect() == []
